@@ -1,14 +1,17 @@
 """Exact k-nearest-neighbour search without comparing every pair.
 
-Points are bucketed into a grid over a few of their dimensions (those with
-the most distinct values). Any point within distance r of a query, in L1 or
-L2, differs from it by at most r in every grid dimension, so it lies in one
-of the 3^g cells around the query's cell when the cell side is r. A round
-joins each pending query with the points of its surrounding cells, keeps
-candidates within the side length and settles the queries that found k of
-them: those k are exactly the k nearest, ties included. Unsettled queries go
-to the next round with a doubled side. Once the side spans the data every
-query settles, so the result is always exact.
+Every point gets a few pivot coordinates: its distances to a handful of
+well-spread reference points. For a metric (L1 or L2) the triangle
+inequality gives |d(q, o) - d(r, o)| <= d(q, r), so any point within
+distance r of a query differs from it by at most r in every pivot
+coordinate and lies in one of the 3^m grid cells around the query's cell
+when the cell side is r. A round joins each pending query with the points
+of its surrounding cells, keeps candidates within the side length and
+settles the queries that found k of them: those k are exactly the k
+nearest, ties included. Unsettled queries go to the next round with a
+doubled side; once the side spans the data every query settles, so the
+result is always exact. Distances are plain column arithmetic over the
+vector elements, so they stay inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -21,33 +24,56 @@ from pyspark.sql import functions as F
 
 from touchdown.session import materialize
 
+PIVOTS = 3
 GRID_DIMS = 3
 # Aim for about this many candidate points per query in the first round, per neighbour asked.
 CANDIDATES_PER_NEIGHBOUR = 8
 
 
-def distance(a: Column, b: Column, p: int) -> Column:
-    """Minkowski distance between two ``array<double>`` columns, for p 1 or 2."""
+def distance(a: Column, b: Column, p: int, n: int) -> Column:
+    """Minkowski distance (p 1 or 2) between two ``array<double>`` columns of length n."""
     if p == 1:
-        diffs = F.zip_with(a, b, lambda x, y: F.abs(x - y))
-        return F.aggregate(diffs, F.lit(0.0), lambda acc, d: acc + d)
-    diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, d: acc + d))
+        total = F.abs(a[0] - b[0])
+        for i in range(1, n):
+            total = total + F.abs(a[i] - b[i])
+        return total
+    total = (a[0] - b[0]) * (a[0] - b[0])
+    for i in range(1, n):
+        total = total + (a[i] - b[i]) * (a[i] - b[i])
+    return F.sqrt(total)
 
 
-def choose_grid_dims(points: DataFrame, vec: str, dims: int, n_features: int) -> list[int]:
-    """Indexes of the ``dims`` dimensions with the most distinct values."""
-    row = points.agg(*[F.approx_count_distinct(F.col(vec)[i]).alias(f"d{i}") for i in range(n_features)]).first()
-    ranked = sorted(range(n_features), key=lambda i: (-row[f"d{i}"], i))
-    return ranked[: min(dims, n_features)]
+def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Ensure at least ``per_core`` partitions per core, so pair work splits evenly."""
+    want = df.sparkSession.sparkContext.defaultParallelism * per_core
+    if df.rdd.getNumPartitions() < want:
+        return materialize(df.repartition(want))
+    return df
 
 
-def _extent(df: DataFrame, vec: str, grid: list[int]) -> list[tuple[float, float]]:
-    row = df.agg(
-        *[F.min(F.col(vec)[i]).alias(f"lo{i}") for i in grid],
-        *[F.max(F.col(vec)[i]).alias(f"hi{i}") for i in grid],
-    ).first()
-    return [(row[f"lo{i}"] or 0.0, row[f"hi{i}"] or 0.0) for i in grid]
+def _lit_vec(v: Sequence[float]) -> Column:
+    return F.array(*[F.lit(float(x)) for x in v])
+
+
+def choose_grid_dims(refs: DataFrame, vec: str, n: int, dims: int) -> list[int]:
+    """Indexes of the ``dims`` vector elements with the most distinct values."""
+    row = refs.agg(*[F.approx_count_distinct(F.col(vec)[i]).alias(f"d{i}") for i in range(n)]).first()
+    return sorted(range(n), key=lambda i: (-row[f"d{i}"], i))[: min(dims, n)]
+
+
+def choose_pivots(refs: DataFrame, vec: str, rid: str, p: int, n: int, m: int) -> list[list[float]]:
+    """``m`` spread-out reference points: first the point farthest from the mean,
+    then each time the point farthest from all pivots chosen so far."""
+    mean_row = refs.agg(*[F.avg(F.col(vec)[i]).alias(f"m{i}") for i in range(n)]).first()
+    anchor = _lit_vec([mean_row[f"m{i}"] or 0.0 for i in range(n)])
+    far = F.struct(distance(F.col(vec), anchor, p, n), F.col(rid))
+    first = refs.agg(F.max_by(F.col(vec), far)).first()[0]
+    pivots = [list(first)]
+    while len(pivots) < m:
+        nearest = F.least(*[distance(F.col(vec), _lit_vec(o), p, n) for o in pivots]) if len(pivots) > 1 else distance(F.col(vec), _lit_vec(pivots[0]), p, n)
+        nxt = refs.agg(F.max_by(F.col(vec), F.struct(nearest, F.col(rid)))).first()[0]
+        pivots.append(list(nxt))
+    return pivots
 
 
 def k_nearest(
@@ -60,6 +86,7 @@ def k_nearest(
     vec: str = "x",
     label: str = "label",
     group: str | None = None,
+    pivots_count: int = 0,
     grid_dims: int = GRID_DIMS,
 ) -> DataFrame:
     """The ``k`` nearest refs of every query: ``qid, rank, rid, label, dist``.
@@ -71,60 +98,84 @@ def k_nearest(
     gets all of them.
     """
     q = queries.select(F.col(qid).alias("_qid"), F.col(vec).alias("_qx"),
-                       *( [F.col(group).alias("_qg")] if group else [] ))
+                       *([F.col(group).alias("_qg")] if group else []))
     r = refs.select(F.col(rid).alias("_rid"), F.col(vec).alias("_rx"), F.col(label).alias("_lab"),
-                    *( [F.col(group).alias("_rg")] if group else [] ))
-    n_features = len(r.select("_rx").first()[0]) if not r.isEmpty() else 0
-    if n_features == 0:
+                    *([F.col(group).alias("_rg")] if group else []))
+    first = r.select(F.array_size("_rx")).first()
+    if first is None:
+        return _empty(queries, qid)
+    n = first[0]
+    if pivots_count:
+        pivots = choose_pivots(r, "_rx", "_rid", p, n, pivots_count)
+        coords = [distance(F.col("_rx"), _lit_vec(o), p, n) for o in pivots]
+        qcoords = [distance(F.col("_qx"), _lit_vec(o), p, n) for o in pivots]
+    else:
+        dims = choose_grid_dims(r, "_rx", n, grid_dims)
+        coords = [F.col("_rx")[i] for i in dims]
+        qcoords = [F.col("_qx")[i] for i in dims]
+    r = spread(r.withColumns({f"_t{j}": c for j, c in enumerate(coords)}))
+    q = q.withColumns({f"_s{j}": c for j, c in enumerate(qcoords)})
+    pivots = coords
+    m = len(pivots)
+    stats = r.agg(F.count(F.lit(1)).alias("n"), *[F.min(f"_t{j}").alias(f"lo{j}") for j in range(m)],
+                  *[F.max(f"_t{j}").alias(f"hi{j}") for j in range(m)]).first()
+    qstats = q.agg(F.count(F.lit(1)).alias("n"), *[F.min(f"_s{j}").alias(f"lo{j}") for j in range(m)],
+                   *[F.max(f"_s{j}").alias(f"hi{j}") for j in range(m)]).first()
+    if not qstats["n"]:
         return _empty(queries, qid)
-    grid = choose_grid_dims(r.withColumnRenamed("_rx", "v"), "v", grid_dims, n_features)
-    ext_r = _extent(r, "_rx", grid)
-    ext_q = _extent(q, "_qx", grid)
-    ext = [(min(a[0], b[0]), max(a[1], b[1])) for a, b in zip(ext_r, ext_q)]
+    ext = [(min(stats[f"lo{j}"], qstats[f"lo{j}"]), max(stats[f"hi{j}"], qstats[f"hi{j}"])) for j in range(m)]
     span = max(hi - lo for lo, hi in ext) or 1.0
-    n_refs = r.count()
     volume = 1.0
     for lo, hi in ext:
         volume *= max(hi - lo, span / 1000.0)
     want = CANDIDATES_PER_NEIGHBOUR * k
-    side = (want * volume / ((3 ** len(grid)) * max(n_refs, 1))) ** (1.0 / len(grid))
+    side = (want * volume / ((3 ** m) * max(stats["n"], 1))) ** (1.0 / m)
     side = min(max(side, span / 4096.0), span)
+    grid = list(range(m))
+    qs = {"n": qstats["n"]}
 
     offsets = list(itertools.product((-1, 0, 1), repeat=len(grid)))
     offs = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])
-    pending = materialize(q)
+    cells = [f"_c{j}" for j in range(len(grid))]
+    pending = q
+    remaining = qs["n"]
     results = []
-    while True:
+    while remaining > 0:
         final = side >= span
-        cell_r = [F.floor(F.col("_rx")[i] / F.lit(side)).alias(f"_c{j}") for j, i in enumerate(grid)]
-        rc = r.select("*", *cell_r)
-        probe = pending.select("*", *[F.floor(F.col("_qx")[i] / F.lit(side)).alias(f"_c{j}") for j, i in enumerate(grid)])
+        rc = r.select("*", *[F.floor(F.col(f"_t{i}") / F.lit(side)).alias(c) for c, i in zip(cells, grid)])
+        probe = pending.select(
+            "*", *[F.floor(F.col(f"_s{i}") / F.lit(side)).alias(c) for c, i in zip(cells, grid)]
+        )
         probe = probe.withColumn("_o", F.explode(offs)).withColumns(
-            {f"_c{j}": F.col(f"_c{j}") + F.col("_o")[j] for j in range(len(grid))}
+            {c: F.col(c) + F.col("_o")[j] for j, c in enumerate(cells)}
         ).drop("_o")
-        pairs = probe.join(rc, [f"_c{j}" for j in range(len(grid))], "inner")
+        pairs = probe.join(rc, cells, "inner")
         if group:
             pairs = pairs.filter(F.col("_qg") != F.col("_rg"))
-        pairs = pairs.withColumn("_d", distance(F.col("_qx"), F.col("_rx"), p))
+        pairs = pairs.withColumn("_d", distance(F.col("_qx"), F.col("_rx"), p, n))
         if not final:
             pairs = pairs.filter(F.col("_d") <= F.lit(side))
-        w = Window.partitionBy("_qid").orderBy("_d", "_rid")
-        top = pairs.select("_qid", "_rid", "_lab", "_d").withColumn("_rank", F.row_number().over(w)).filter(
-            F.col("_rank") <= k
+        by_query = Window.partitionBy("_qid")
+        top = (
+            pairs.select("_qid", "_rid", "_lab", "_d")
+            .withColumn("_rank", F.row_number().over(by_query.orderBy("_d", "_rid")))
+            .withColumn("_found", F.count(F.lit(1)).over(by_query))
+            .filter(F.col("_rank") <= k)
         )
         if not final:
-            full = top.groupBy("_qid").agg(F.max("_rank").alias("_m")).filter(F.col("_m") == k).select("_qid")
-            top = top.join(full, "_qid", "left_semi")
-        top = materialize(top)
+            top = top.filter(F.col("_found") >= k)
+        top = materialize(top.drop("_found"))
         results.append(top)
         if final:
             break
-        pending = materialize(pending.join(top.select("_qid").distinct(), "_qid", "left_anti"))
-        if pending.isEmpty():
+        settled = top.filter(F.col("_rank") == 1).count()
+        remaining -= settled
+        if remaining <= 0:
             break
+        pending = pending.join(top.filter(F.col("_rank") == 1).select("_qid"), "_qid", "left_anti")
+        if settled == 0 or remaining < qs["n"]:
+            pending = materialize(pending)
         side = min(side * 2.0, span)
-        if side >= span:
-            side = span
     out = results[0]
     for t in results[1:]:
         out = out.unionByName(t)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchdown.models import prep
+from touchdown.models.linear import LinearSpec, fit_linear_models, fold_accuracy
 from touchdown.operators.knn import k_nearest, majority_vote
 from touchdown.session import materialize
 from touchdown.sources.tables import read_table
@@ -171,3 +172,34 @@ def confusion_matrix(preds: DataFrame, classes=(0, 1)) -> DataFrame:
 
 def knn_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return confusion_matrix(knn_test_predictions(spark, root))
+
+
+# Regularisation strengths searched for logistic regression and the linear SVM.
+LOGISTIC_C = (0.01, 0.1, 1.0)
+SVM_C = tuple(10 ** e for e in (-3.0, -1.5, 0.0, 1.5, 3.0))
+
+
+def linear_cv_scores(train: DataFrame, cs, loss: str, **fit_args) -> tuple[DataFrame, dict]:
+    """Mean ten-fold accuracy per C, fitting every (C, fold) model and each
+    refit on all training rows in the same optimiser passes."""
+    folds = list(range(prep.N_FOLDS)) + [-1]
+    specs = [LinearSpec(ci * len(folds) + j, float(c), f) for ci, c in enumerate(cs) for j, f in enumerate(folds)]
+    weights = fit_linear_models(train, specs, loss, n_features=len(prep.FEATURES), **fit_args)
+    acc = {r.model_id: r.accuracy for r in fold_accuracy(train, specs, weights).collect()}
+    rows = []
+    for ci, c in enumerate(cs):
+        ids = [ci * len(folds) + j for j, f in enumerate(folds) if f >= 0]
+        rows.append((ci, float(c), sum(acc.get(m, 0.0) for m in ids) / len(ids)))
+    refits = {float(c): weights[ci * len(folds) + len(folds) - 1] for ci, c in enumerate(cs)}
+    scores = train.sparkSession.createDataFrame(rows, "candidate int, C double, mean_accuracy double")
+    return scores, refits
+
+
+def logistic_regression_tune(spark: SparkSession, root: str) -> DataFrame:
+    """Ten-fold accuracy of L2 logistic regression for each C."""
+    return linear_cv_scores(prepared(spark, root).train, LOGISTIC_C, "logistic")[0]
+
+
+def linear_svm_tune(spark: SparkSession, root: str) -> DataFrame:
+    """Ten-fold accuracy of the soft-margin linear SVM for each C (smoothed hinge)."""
+    return linear_cv_scores(prepared(spark, root).train, SVM_C, "hinge", max_iter=6, max_halvings=3)[0]

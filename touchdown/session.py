@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,15 +36,16 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several later actions.
 
-    With a shared checkpoint folder the result is written there and the
-    lineage is cut, so a lost executor does not replay the whole plan.
-    Without one the result is kept in memory and disk and recomputed from
-    lineage if lost.
+    With a shared checkpoint folder the result is written there as a Parquet
+    table and read back, which cuts the lineage in one pass (a reliable RDD
+    checkpoint would compute the plan twice), so a lost executor does not
+    replay the whole plan. Without one the result is kept in memory and
+    disk and recomputed from lineage if lost.
     """
     spark = df.sparkSession
     path = checkpoint_dir(spark)
     if path:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(path)
-        return df.checkpoint(eager=True)
+        target = f"{path.rstrip('/')}/tables/{uuid.uuid4().hex}"
+        df.write.parquet(target)
+        return spark.read.parquet(target)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
