@@ -22,7 +22,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HINGE_SMOOTHING = (0.5, 0.05, 0.005)
+# Smoothing widths for the hinge; the first puts every row of w = 0 in the quadratic zone.
+HINGE_SMOOTHING = (2.0, 0.2, 0.02)
 
 
 @dataclass(frozen=True)
@@ -141,7 +142,8 @@ def fit_linear_models(
                     step = -np.linalg.lstsq(H + reg, grad, rcond=None)[0]
                 steps[m] = step
                 trial[m] = wm + step
-            for _ in range(max_halvings):
+            worse = []
+            for _ in range(max_halvings + 1):
                 candidate = {**weights, **trial}
                 new_state = _pass(rows, specs, candidate, x, y, fold, d, loss, h)
                 worse = [m for m in trial if _objective(new_state[m][0], trial[m]) > _objective(state[m][0], weights[m]) + 1e-12 * (1 + abs(state[m][0]))]
@@ -151,6 +153,10 @@ def fit_linear_models(
                     steps[m] = steps[m] / 2
                     trial[m] = weights[m] + steps[m]
             for m in trial:
+                if m in worse:
+                    # No improving step found: keep the model where it is.
+                    steps[m] = np.zeros_like(steps[m])
+                    continue
                 weights[m] = trial[m]
                 state[m] = new_state[m]
             active = {m for m in active if np.max(np.abs(steps[m])) > tol * (1 + np.max(np.abs(weights[m])))}

@@ -202,4 +202,4 @@ def logistic_regression_tune(spark: SparkSession, root: str) -> DataFrame:
 
 def linear_svm_tune(spark: SparkSession, root: str) -> DataFrame:
     """Ten-fold accuracy of the soft-margin linear SVM for each C (smoothed hinge)."""
-    return linear_cv_scores(prepared(spark, root).train, SVM_C, "hinge", max_iter=6, max_halvings=3)[0]
+    return linear_cv_scores(prepared(spark, root).train, SVM_C, "hinge", max_iter=5, max_halvings=2)[0]
