@@ -137,16 +137,21 @@ def nearest_by_kind(
     if not kinds:
         return _empty_nearest(queries, points, query_key, point_key, kind_col, distance_col)
     pending = q.withColumn(kind_col, F.explode(F.array(*[F.lit(k) for k in kinds])))
-    pending = with_unit_vector(pending, q_lat, q_lon)
+    pending = materialize(with_unit_vector(pending, q_lat, q_lon))
+    remaining = pending.count()
     side = _side_for(start_km, earth_radius_km)
     results = []
-    while True:
+    while remaining > 0:
         covered_km = km_for_chord(side / (1 + 1e-9), earth_radius_km)
         final = side >= 2.0
         probe = with_neighbor_cells(pending, side).drop("_ux", "_uy", "_uz")
         cand = with_cell(p, side).drop("_ux", "_uy", "_uz")
         keys = [kind_col, "_cx", "_cy", "_cz"]
-        pairs = _join_cells(probe, cand, keys)
+        # The probe has 27 rows per pending (query, kind); its size is known without a job.
+        if remaining * 27 <= BROADCAST_MAX_ROWS:
+            pairs = cand.join(F.broadcast(probe), keys, "inner")
+        else:
+            pairs = cand.join(probe, keys, "inner")
         dist = haversine_km(q_lat, q_lon, p_lat, p_lon, earth_radius_km)
         best = (
             pairs.withColumn("_d", dist)
@@ -163,9 +168,10 @@ def nearest_by_kind(
         results.append(best)
         if final:
             break
-        pending = materialize(pending.join(best.select(query_key, kind_col), [query_key, kind_col], "left_anti"))
-        if pending.isEmpty():
+        remaining -= best.count()
+        if remaining <= 0:
             break
+        pending = pending.join(best.select(query_key, kind_col), [query_key, kind_col], "left_anti")
         side = min(side * 2.0, 2.0)
     out = results[0]
     for r in results[1:]:
