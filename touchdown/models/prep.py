@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchdown.operators.numbering import hex_prefix_bucket, quantile_bucket, with_row_number
+from touchdown.session import materialize
 
 # The 18 feature columns of the landing model, in model order.
 FEATURES = (
@@ -54,6 +55,7 @@ def with_split(rows: DataFrame, key: str = KEY, test_share: float = TEST_SHARE,
     The share is exact, not sampled. Rows are numbered by hash-prefix
     buckets (the hash sorts like its prefix), so no single task sees them all.
     """
+    rows = materialize(rows)
     n = rows.count()
     n_test = math.ceil(Fraction(str(test_share)) * n)
     h = split_hash(key, seed)

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchdown.session import materialize
+
 DEFAULT_BUCKETS = 64
 
 
@@ -86,7 +88,12 @@ def renumber(
     partition_by: Sequence[str] = (),
     tie_breakers: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Number rows 1..n by numeric ``order_col`` (then ``tie_breakers``)."""
+    """Number rows 1..n by numeric ``order_col`` (then ``tie_breakers``).
+
+    The input is computed once up front: the quantiles, the bucket counts and
+    the numbering all read it.
+    """
+    df = materialize(df)
     bucket = quantile_bucket(df, order_col, buckets)
     order = [F.col(order_col).asc_nulls_last(), *_cols(tie_breakers)]
     return with_row_number(df, order, bucket, out_col, partition_by)

@@ -26,6 +26,7 @@ from touchdown.operators.numbering import renumber, with_row_number, quantile_bu
 from touchdown.operators.profile import impute_mean, mean_stats, null_counts
 from touchdown.operators.flatten import flatten_structs
 from touchdown.operators.versions import latest_per_key
+from touchdown.session import materialize
 from touchdown.sources.tables import LAUNCH_DOMAIN_TABLES, read_table
 
 # Launches dated on or before this UTC day enter the landing dataset.
@@ -287,6 +288,7 @@ def core_reuse_history(spark: SparkSession, root: str) -> DataFrame:
         .dropDuplicates(["core", "flight_number"])
         .withColumn("_t", F.unix_micros("launch_time"))
     )
+    flights = materialize(flights)
     bucket = quantile_bucket(flights, "_t")
     order = [F.col("launch_time").asc_nulls_last(), F.col("flight_number").asc_nulls_last()]
     seq = with_row_number(flights, order, bucket, "use_seq", partition_by=["core"]).withColumn(
