@@ -67,3 +67,19 @@ def test_bucketed_numbering_equals_window(spark):
     assert sorted(tuple(r) for r in out.select("id", "seq").collect()) == sorted(
         tuple(r) for r in want.select("id", "seq").collect()
     )
+
+
+def test_lookup_shuffle_path_equals_broadcast_path(spark):
+    from touchdown.operators.lookup import lookup
+
+    # Made-up facts with null, unmatched and repeated keys.
+    facts = spark.createDataFrame(
+        [(i, None if i % 5 == 0 else f"k{i % 13}") for i in range(200)], "fid int, key string"
+    )
+    dim = spark.createDataFrame([(f"k{j}", j * 1.5) for j in range(10)], "id string, v double")
+    small = lookup(facts, "key", dim, "id", {"value": "v"})
+    shuffled = lookup(facts, "key", dim, "id", {"value": "v"}, broadcast_max_rows=None)
+    a = sorted(tuple(r) for r in small.select("fid", "key", "value").collect())
+    b = sorted(tuple(r) for r in shuffled.select("fid", "key", "value").collect())
+    assert a == b and len(a) == 200
+    assert sum(1 for r in a if r[2] is None) == 40 + sum(1 for i in range(200) if i % 5 and i % 13 >= 10)
