@@ -19,6 +19,7 @@ CASES = [
     (L.train_test_split, S.TRAIN_TEST_SPLIT_SQL),
     (L.stratified_folds, S.STRATIFIED_FOLDS_SQL),
     (L.knn_classify, S.KNN_CLASSIFY_SQL),
+    (L.feature_label_unpaired, S.FEATURE_LABEL_UNPAIRED_SQL),
 ]
 
 

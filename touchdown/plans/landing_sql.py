@@ -50,3 +50,11 @@ SELECT q AS flight_number, CAST(any_value(truth) AS INTEGER) AS class,
        CAST(CASE WHEN sum(lab) * 2 > count(*) THEN 1 ELSE 0 END AS INTEGER) AS prediction
 FROM top GROUP BY q
 """
+
+FEATURE_LABEL_UNPAIRED_SQL = """
+SELECT 'features' AS side, count(*) AS rows FROM landing_features f
+WHERE NOT EXISTS (SELECT 1 FROM landing_labels l WHERE l.flight_number = f.flight_number)
+UNION ALL
+SELECT 'labels', count(*) FROM landing_labels l
+WHERE NOT EXISTS (SELECT 1 FROM landing_features f WHERE f.flight_number = l.flight_number)
+"""
