@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+_written: list[str] = []
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any.
@@ -21,13 +25,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """Like :func:`checkpoint_dir` but fails when no shared folder is set."""
+    """The shared checkpoint folder; fails on a cluster where none is set.
+
+    Under a ``local`` master all tasks share the machine's disk, so a temporary folder
+    serves; it is removed when Python ends.
+    """
     path = checkpoint_dir(spark)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that keep durable state "
-            "need a folder shared by every executor"
-        )
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that keep durable state "
+                "need a folder shared by every executor"
+            )
+        path = tempfile.mkdtemp(prefix="touchdown-")
+        atexit.register(shutil.rmtree, path, ignore_errors=True)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
@@ -36,16 +48,25 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several later actions.
 
-    With a shared checkpoint folder the result is written there as a Parquet
-    table and read back, which cuts the lineage in one pass (a reliable RDD
-    checkpoint would compute the plan twice), so a lost executor does not
-    replay the whole plan. Without one the result is kept in memory and
-    disk and recomputed from lineage if lost.
+    The result is written as a Parquet table under the shared checkpoint folder and read
+    back, which cuts the lineage in one pass (a reliable RDD checkpoint would compute the
+    plan twice), so a lost executor does not replay the whole plan.
     """
     spark = df.sparkSession
-    path = checkpoint_dir(spark)
-    if path:
-        target = f"{path.rstrip('/')}/tables/{uuid.uuid4().hex}"
-        df.write.parquet(target)
-        return spark.read.parquet(target)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    target = f"{require_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(target)
+    _written.append(target)
+    return spark.read.parquet(target)
+
+
+def drop_intermediate_tables(spark: SparkSession) -> int:
+    """Delete the tables that :func:`materialize` wrote in this process; returns their number.
+
+    Call it once the results that read them have been written or collected.
+    """
+    jvm = spark.sparkContext._jvm
+    count = len(_written)
+    while _written:
+        path = jvm.org.apache.hadoop.fs.Path(_written.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return count
