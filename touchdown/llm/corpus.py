@@ -6,10 +6,10 @@ settings, and returns a narrow result: ids, counts and digests instead of texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchdown.llm import exact_dedup, line_dedup, mixing
+from touchdown.llm import decontaminate, exact_dedup, language, license_scan, line_dedup, mixing, shingle_join
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +33,32 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = mixing.choose_copies(_table(spark, data_dir, "documents"))
     return chosen.withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int")))).select(
         F.col("doc").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of shingles and near-duplicate component of each document."""
+    out = shingle_join.near_duplicates(_table(spark, data_dir, "documents"))
+    return out.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages found in documents: one row per document and item."""
+    out = decontaminate.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return out.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "start", "end", "edits")
+
+
+def _held_out() -> Column:
+    """Rows that no model may learn from: one in three by a hash of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document."""
+    docs = _table(spark, data_dir, "documents")
+    model = language.fit_languages(docs.where(~_held_out()))
+    return language.with_language(docs.select("doc_id", "text"), model).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and labels of each document."""
+    return license_scan.scan_licenses(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")

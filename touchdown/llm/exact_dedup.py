@@ -27,9 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchdown.llm.keyfilter import key_bitmap, may_hold
 from touchdown.session import materialize, require_checkpoint_dir
 
-BITMAP_BITS = 23
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
@@ -78,27 +78,15 @@ def stream_state(spark: SparkSession, path: str, state_dir: str, doc_id: str = "
     return changes.groupBy("digest").agg(F.max_by("keep", "group_size").alias("keep"), F.max("group_size").alias("group_size"))
 
 
-def hit_bitmap(state: DataFrame, bits: int = BITMAP_BITS) -> np.ndarray:
-    """One byte per 8 digest prefixes, set where a digest is shared; ``2**bits`` bits whatever the input."""
-    prefix = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("bigint") % (1 << bits)
-    words = state.where("group_size > 1").select(prefix.alias("slot")).groupBy(F.expr("slot div 8").alias("byte")).agg(
-        F.bit_or(F.expr("shiftleft(1, cast(slot % 8 as int))")).alias("bits")).toPandas()
-    out = np.zeros((1 << bits) // 8, np.uint8)
-    out[words["byte"].to_numpy(np.int64)] = words["bits"].to_numpy(np.uint8)
-    return out
-
-
 def _with_hit_texts(bitmap: np.ndarray):
     """Digest every text again and keep the bytes of those that may be shared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            digests, hits = [], []
-            for t in batch.column(at):
-                lowered = (t.as_buffer().to_pybytes() if t.is_valid else b"").lower()
-                digests.append(hashlib.sha256(lowered).digest())
-                slot = int.from_bytes(digests[-1][:4], "big") % (8 * len(bitmap))
-                hits.append(lowered if bitmap[slot >> 3] >> (slot & 7) & 1 else None)
+            lowered = [(t.as_buffer().to_pybytes() if t.is_valid else b"").lower() for t in batch.column(at)]
+            digests = [hashlib.sha256(t).digest() for t in lowered]
+            keys = np.array([int.from_bytes(d[:4], "big") for d in digests], np.int64)
+            hits = [t if hit else None for t, hit in zip(lowered, may_hold(bitmap, keys))]
             yield batch.set_column(at, "digest", pa.array(digests, pa.binary())).append_column("hit", pa.array(hits, pa.binary()))
     return run
 
@@ -115,7 +103,8 @@ def exact_copies(spark: SparkSession, path: str, state_dir: str | None = None, d
     state = materialize(stream_state(spark, path, state_dir, doc_id, text))
     docs = spark.read.parquet(path).select(
         F.col(doc_id).alias("id"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"), F.col(text).alias("text"))
-    rows = materialize(docs.mapInArrow(_with_hit_texts(hit_bitmap(state)), f"{_schema(docs)}, hit binary"))
+    shared = state.where("group_size > 1").select(F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("bigint").alias("key"))
+    rows = materialize(docs.mapInArrow(_with_hit_texts(key_bitmap(shared, "key")), f"{_schema(docs)}, hit binary"))
     differing = rows.where("hit is not null").groupBy("digest").agg(F.min("hit").alias("low"), F.max("hit").alias("high")).where("low <> high")
     if not differing.isEmpty():
         raise RuntimeError("texts with one SHA-256 digest differ; the input changed while it was read")
