@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchdown.llm import decontaminate, exact_dedup, language, license_scan, line_dedup, mixing, shingle_join
+from touchdown.llm import decontaminate, exact_dedup, html_text, language, license_scan, line_dedup, mixing, pii, shingle_join, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,33 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and labels of each document."""
     return license_scan.scan_licenses(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    known = docs.where(~_held_out())
+    languages = language.fit_languages(known)
+    model = toxicity.fit_toxicity(known.join(_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id"), languages)
+    return toxicity.score_toxicity(docs, model).select(
+        F.col("id").alias("doc_id"), F.expr("crc32(cast(cast(id as string) as binary)) % 3 = 1").alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of personal data in each document."""
+    found = pii.find_personal_data(_table(spark, data_dir, "documents"))
+
+    def listed(spans: Column, kind: Column) -> Column:
+        return F.transform(spans, lambda x: F.concat_ws(":", kind if kind is not None else x["kind"], x["start"], x["end"]))
+
+    certain = F.concat(*[listed(F.col(kind), F.lit(kind)) for kind in pii.KINDS])
+    added = listed(F.array_sort("added"), None)
+    return found.select(
+        F.col("id").alias("doc_id"), *[F.size(kind).cast("bigint").alias(f"n_{kind}") for kind in pii.KINDS],
+        F.sha2(F.array_join(certain, ","), 256).alias("base_sha256"), F.array_join(F.concat(certain, added), ",").alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return html_text.extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html")).withColumn("n_chars", F.length("text").cast("bigint"))

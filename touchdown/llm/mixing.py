@@ -156,8 +156,11 @@ def _repair(chosen: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
-    """The mix itself: every row of ``docs`` as many times as it was chosen, with the columns of ``docs``."""
-    chosen = choose_copies(docs, doc_id, text, source, **options).where("copies > 0").select(
+    """The mix itself: every row of ``docs`` as many times as it was chosen, with the columns of ``docs``.
+
+    Texts without words are left out.
+    """
+    chosen = choose_copies(docs, doc_id, text, source, **options).where("copies > 0 and size > 0").select(
         F.col("doc").alias("_doc"), F.col("version").alias("_version"), F.col("copies").alias("_copies"))
     joined = docs.join(
         chosen.hint("shuffle_hash"), docs[doc_id].eqNullSafe(F.col("_doc")) & (_version(docs[text], docs[source]) == F.col("_version")))

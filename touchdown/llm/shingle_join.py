@@ -38,8 +38,8 @@ from touchdown.session import materialize
 
 WORDS = 5
 PERCENT = 75
-COUNT_BITS = 22
-_SLICES = 256
+COUNT_BITS = 25
+_PARTS = 512
 _BASE = 0xD6E8FEB86659FD93
 
 
@@ -71,41 +71,42 @@ def shingle_runs(column: pa.Array, words: int = WORDS) -> Iterator[tuple[np.ndar
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts = np.zeros(1 << COUNT_BITS, np.uint16)
     for batch in batches:
         for values, _ in shingle_runs(batch.column(0)):
-            counts += np.bincount((values >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
-    yield from _packed(dict(enumerate(counts.reshape(_SLICES, -1))))
+            np.add.at(counts, (values >> np.uint64(64 - COUNT_BITS)).astype(np.int64), np.uint16(1))
+        np.minimum(counts, 1 << 14, out=counts)     # far from overflow; beyond it, all are simply common
+    for part, own in enumerate(counts.reshape(_PARTS, -1)):
+        if own.any():
+            yield _packed(part, own)
 
 
-def _packed(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    parts = {k: v for k, v in parts.items() if v.any()}
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(parts), pa.int32()), pa.array([zlib.compress(v.astype(np.int64).tobytes(), 1) for v in parts.values()], pa.binary())], ["part", "counts"])
+def _packed(part: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([zlib.compress(values.tobytes(), 1)], pa.binary())], ["part", "packed"])
 
 
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of each part and turn them into levels, two for every doubling."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            counts = np.frombuffer(zlib.decompress(packed), np.int64)
-            sums[part] = sums[part] + counts if part in sums else counts
-    yield from _packed(sums)
+            counts = np.frombuffer(zlib.decompress(packed), np.uint16)
+            sums[part] = sums.get(part, 0) + counts.astype(np.int64)
+    for part, counts in sums.items():
+        yield _packed(part, np.round(2 * np.log2(np.maximum(counts, 1))).astype(np.uint8))
 
 
-def shingle_levels(texts: DataFrame) -> np.ndarray:
-    """How common each of ``2**COUNT_BITS`` classes of shingles is over all texts, as a small number.
+def shingle_levels(texts: DataFrame) -> bytes:
+    """How common each of ``2**COUNT_BITS`` classes of shingles is over all texts; packed.
 
-    0 stands for classes near the average, higher levels for powers of two above it. Any
-    content gives a right join; good levels make it fast.
+    Any content gives a right join; good levels make it fast.
     """
-    layout = "part int, counts binary"
-    summed = texts.mapInArrow(_count_shingles, layout).repartition(_SLICES, "part").mapInArrow(_add_counts, layout)
-    counts = np.zeros((_SLICES, (1 << COUNT_BITS) // _SLICES), np.int64)
-    for row in summed.toLocalIterator():
-        counts[row["part"]] = np.frombuffer(zlib.decompress(row["counts"]), np.int64)
-    counts = counts.reshape(-1)
-    return np.where(counts <= 2 * counts.mean() + 16, 0, np.log2(np.maximum(counts, 1)) + 1).astype(np.uint8)
+    layout = "part int, packed binary"
+    summed = texts.mapInArrow(_count_shingles, layout).repartition(_PARTS // 8, "part").mapInArrow(_levels, layout)
+    levels = np.zeros((_PARTS, (1 << COUNT_BITS) // _PARTS), np.uint8)
+    for part, packed in summed.collect():
+        levels[part] = np.frombuffer(zlib.decompress(packed), np.uint8)
+    return zlib.compress(levels.tobytes(), 1)
 
 
 def _signed(values: list[int]) -> pa.Array:
@@ -128,9 +129,7 @@ def _prefixes(packed_levels: bytes, percent: int):
                     if n and sid not in seen:       # a repeated set adds nothing to the join
                         seen.add(sid)
                         taken = n - -(-percent * n // 100) + 1
-                        level = levels[own >> np.uint64(64 - COUNT_BITS)]
-                        rare = own[level == 0]
-                        prefix = rare[:taken] if len(rare) >= taken else own[np.argsort(level, kind="stable")[:taken]]
+                        prefix = own[np.argsort(levels[own >> np.uint64(64 - COUNT_BITS)], kind="stable")[:taken]]
                         gid = (int((prefix * powers(_BASE, taken)).sum(dtype=np.uint64)) + n) & 0xFFFFFFFFFFFFFFFF
                         prefixes.append(prefix)
                     sizes.append(n)
@@ -191,7 +190,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ``component_id`` is the smallest id that links reach from the document, itself included.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-    levels = zlib.compress(shingle_levels(docs.select("text")).tobytes())
+    levels = shingle_levels(docs.select("text"))
     rows = materialize(docs.mapInArrow(
         _prefixes(levels, percent), f"id {dict(docs.dtypes)['id']}, version bigint, n bigint, sid bigint, gid bigint, prefix array<bigint>"))
     sets = materialize(rows.where("n > 0").groupBy("sid").agg(
