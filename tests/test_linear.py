@@ -36,3 +36,17 @@ def test_held_out_accuracy_is_sensible(spark):
     acc = {r.model_id: r.accuracy for r in fold_accuracy(df, specs, w).collect()}
     assert set(acc) == {0, 1, 2, 3}
     assert min(acc.values()) > 0.7
+
+
+def test_hinge_reaches_the_optimum(spark):
+    """No small change of the weights lowers the exact hinge objective noticeably."""
+    df, x, y, _ = _data(spark)
+    w = fit_linear_models(df, [LinearSpec(0, 1.0, -1)], "hinge", n_features=3)[0]
+    a, sign = np.hstack([x, np.ones((len(x), 1))]), 2 * y - 1
+
+    def objective(v):
+        return np.maximum(0, 1 - sign * (a @ v)).sum() + v[:-1] @ v[:-1] / 2
+
+    rng = np.random.default_rng(1)
+    best = min(objective(w + rng.normal(scale=s, size=4)) for s in (0.3, 0.1, 0.03, 0.01) for _ in range(500))
+    assert objective(w) <= best * 1.002

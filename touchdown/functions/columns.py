@@ -40,8 +40,9 @@ def outcome_label(landing_success: Column | str, landing_type: Column | str) ->
 
 
 def instant_from_iso(c: Column | str) -> Column:
-    """Parse ISO 8601 text to a timestamp, applying any offset; bad text gives null."""
-    return F.try_to_timestamp(_col(c))
+    """Parse ISO 8601 text with date and time, applying any offset; other text gives null."""
+    c = _col(c)
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"), F.try_to_timestamp(c))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -1,12 +1,10 @@
 """Many L2-regularised linear classifiers trained together by Newton's method.
 
 Cross-validation fits the same model family for every (candidate, fold)
-pair. Instead of one Spark job per optimiser step per fit, every step here
-is one aggregation over the training rows grouped by model: each row
-contributes its gradient and Hessian terms to every model whose training
-set holds it, Spark sums them map-side, and the driver solves one small
-(d + 1)-square system per model. Only those sums, never rows, reach the
-driver.
+pair. Here all models advance together: each task computes the gradient and
+Hessian terms of every model for its rows with numpy, the small sums are added
+by model, and the driver solves one (d + 1)-square system per model. Only those
+sums, never rows, reach the driver.
 
 Objective per model: C * sum(loss(y * f(x))) + |w|^2 / 2, intercept not
 penalised, y in {-1, +1}. ``logistic`` is the log loss. ``hinge`` is solved
@@ -16,14 +14,24 @@ shrunk towards zero, so the result approaches the hinge optimum.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchdown.session import materialize
+
+# The functions that add up rows travel with the task; workers need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Smoothing widths for the hinge; the first puts every row of w = 0 in the quadratic zone.
 HINGE_SMOOTHING = (2.0, 0.2, 0.02)
+# Newton steps are tried at these lengths; where the hinge is flat, steps can be far too long.
+STEP_LENGTHS = tuple(0.4 ** k for k in range(36))
 
 
 @dataclass(frozen=True)
@@ -59,43 +67,49 @@ def _exploded(rows: DataFrame, models: DataFrame, n_models: int, x: str, y: str,
     return e.filter(keep).withColumn("_y", (F.col("_label") * 2 - 1).cast("double"))
 
 
-def _loss_terms(t: Column, loss: str, h: float) -> tuple[Column, Column, Column]:
+def _loss_terms(t: np.ndarray, loss: str, h: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Loss, first and second derivative with respect to t = y * f(x)."""
     if loss == "logistic":
-        # log(1 + exp(-t)) computed stably
-        value = F.greatest(-t, F.lit(0.0)) + F.log1p(F.exp(-F.abs(t)))
-        s = F.lit(1.0) / (F.lit(1.0) + F.exp(t))
-        return value, -s, s * (F.lit(1.0) - s)
-    one = F.lit(1.0)
-    value = F.when(t >= one, 0.0).when(t > one - h, (one - t) * (one - t) / (2 * h)).otherwise(one - t - h / 2)
-    d1 = F.when(t >= one, 0.0).when(t > one - h, -(one - t) / h).otherwise(-1.0)
-    d2 = F.when((t < one) & (t > one - h), 1.0 / h).otherwise(0.0)
-    return value, d1, d2
-
-
-def _pass(rows, specs, weights, x, y, fold, d, loss, h):
-    """Objective, gradient and Hessian of every model at ``weights`` (one Spark job)."""
-    e = _exploded(rows, _model_table(rows, specs, weights), len(specs), x, y, fold, held_out=False)
-    e = e.withColumn("_z", _dot(F.col("_w"), F.col("_x"), d))
-    value, d1, d2 = _loss_terms(F.col("_y") * F.col("_z"), loss, h)
-    e = e.select(
-        "_m", "_x", "_y", "_C", value.alias("_l"), d1.alias("_g1"), d2.alias("_g2")
-    )
-    xs = [F.col("_x")[i] for i in range(d)] + [F.lit(1.0)]
-    e = e.withColumns({"_gs": F.col("_C") * F.col("_g1") * F.col("_y"), "_hs": F.col("_C") * F.col("_g2")})
-    aggs = [F.sum(F.col("_C") * F.col("_l")).alias("L")]
-    aggs += [F.sum(F.col("_gs") * xs[i]).alias(f"g{i}") for i in range(d + 1)]
-    aggs += [F.sum(F.col("_hs") * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(d + 1) for j in range(i, d + 1)]
-    out = {}
-    for r in e.groupBy("_m").agg(*aggs).collect():
-        m = specs[r["_m"]].model_id
-        g = np.array([r[f"g{i}"] for i in range(d + 1)])
-        H = np.zeros((d + 1, d + 1))
-        for i in range(d + 1):
-            for j in range(i, d + 1):
-                H[i, j] = H[j, i] = r[f"h{i}_{j}"]
-        out[m] = (r["L"], g, H)
-    return out
+        s = 1 / (1 + np.exp(np.clip(t, -500, 500)))
+        return np.logaddexp(0, -t), -s, s * (1 - s)
+    gap = 1 - t
+    bent = (gap > 0) & (gap < h)
+    return (np.where(bent, gap * gap / (2 * h), np.maximum(gap - h / 2, 0) * (gap > 0)),
+            np.where(bent, -gap / h, -(gap > 0).astype(float)), bent / h)
+
+
+def _sums(rows: DataFrame, specs: list[LinearSpec], measure) -> dict[int, np.ndarray]:
+    """Per model, the sum over its training rows of ``measure(spec, x, y)``: one Spark job.
+
+    Each task adds up its rows with numpy and sends one short array per model; these are
+    added by model, and only the totals reach the driver.
+    """
+    layout = "model int, total array<double>"
+
+    def packed(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(totals), pa.int32()), pa.array([v.tolist() for v in totals.values()], pa.list_(pa.float64()))], ["model", "total"])
+
+    def measured(batches):
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            if batch.num_rows:
+                x = np.stack(batch.column(0).to_numpy(zero_copy_only=False))
+                x = np.hstack([x, np.ones((len(x), 1))])
+                y, fold = 2.0 * batch.column(1).to_numpy() - 1, batch.column(2).to_numpy()
+                for s in specs:
+                    kept = fold != s.held_out_fold
+                    totals[s.model_id] = totals.get(s.model_id, 0) + measure(s, x[kept], y[kept])
+        yield packed(totals)
+
+    def added(batches):
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for model, total in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                totals[model] = totals.get(model, 0) + np.array(total)
+        yield packed(totals)
+
+    return {r.model: np.array(r.total) for r in rows.mapInArrow(measured, layout).repartition("model").mapInArrow(added, layout).collect()}
 
 
 def _objective(L: float, w: np.ndarray) -> float:
@@ -110,56 +124,55 @@ def fit_linear_models(
     y: str = "class",
     fold: str = "fold",
     n_features: int | None = None,
-    max_iter: int = 30,
-    tol: float = 1e-9,
-    max_halvings: int = 20,
+    max_iter: int = 200,
+    tol: float = 1e-14,
 ) -> dict[int, np.ndarray]:
     """Weights (features then intercept) of every model in ``specs``.
 
-    ``rows`` holds a feature array ``x``, a 0/1 label ``y`` and the row's
-    ``fold``. A step that raises a model's objective is halved until it
-    does not.
+    ``rows`` holds a feature array ``x``, a 0/1 label ``y`` and the row's ``fold``. Each
+    iteration takes one pass for the Newton steps of all models and one that tries a range of
+    step lengths. A model is done when its step promises an improvement below ``tol`` times its
+    objective; the fit raises if any is not after ``max_iter`` iterations.
     """
-    d = n_features if n_features is not None else len(rows.select(x).first()[0])
+    rows = materialize(rows.select(x, F.col(y).cast("int"), F.col(fold).cast("int")))
+    d = n_features if n_features is not None else len(rows.first()[0])
     weights = {s.model_id: np.zeros(d + 1) for s in specs}
-    reg = np.eye(d + 1)
-    reg[d, d] = 1e-10
-    schedule = [0.0] if loss == "logistic" else list(HINGE_SMOOTHING)
-    for h in schedule:
-        state = _pass(rows, specs, weights, x, y, fold, d, loss, h)
-        active = {s.model_id for s in specs}
+    ridge = np.append(np.ones(d), 1e-10)
+    for h in (0.0,) if loss == "logistic" else HINGE_SMOOTHING:
+        active = list(specs)
         for _ in range(max_iter):
+            def newton_terms(s: LinearSpec, a: np.ndarray, sign: np.ndarray) -> np.ndarray:
+                value, first, second = _loss_terms(sign * (a @ weights[s.model_id]), loss, h)
+                return s.C * np.concatenate([[value.sum()], a.T @ (first * sign), ((a * second[:, None]).T @ a).ravel()])
+
+            steps, objectives, going = {}, {}, []
+            for model, total in _sums(rows, active, newton_terms).items():
+                w = weights[model]
+                slope = total[1:d + 2] + np.append(w[:-1], 0.0)
+                curve = total[d + 2:].reshape(d + 1, d + 1) + np.diag(ridge)
+                steps[model] = -np.linalg.lstsq(curve, slope, rcond=None)[0]
+                objectives[model] = _objective(total[0], w)
+                if -slope @ steps[model] > tol * (1 + abs(objectives[model])):
+                    going.append(model)
+            active = [s for s in active if s.model_id in going]
+            if not active:
+                break
+
+            def losses(s: LinearSpec, a: np.ndarray, sign: np.ndarray) -> np.ndarray:
+                now, change = sign * (a @ weights[s.model_id]), sign * (a @ steps[s.model_id])
+                return s.C * np.array([_loss_terms(now + length * change, loss, h)[0].sum() for length in STEP_LENGTHS])
+
+            for model, totals in _sums(rows, active, losses).items():
+                tried = [_objective(t, weights[model] + length * steps[model]) for t, length in zip(totals, STEP_LENGTHS)]
+                best = int(np.argmin(tried))
+                if tried[best] >= objectives[model]:
+                    active = [s for s in active if s.model_id != model]  # at the limit of floating-point numbers
+                else:
+                    weights[model] = weights[model] + STEP_LENGTHS[best] * steps[model]
             if not active:
                 break
-            trial, steps = {}, {}
-            for m in active:
-                L, g, H = state[m]
-                wm = weights[m]
-                grad = g + np.append(wm[:-1], 0.0)
-                try:
-                    step = -np.linalg.solve(H + reg, grad)
-                except np.linalg.LinAlgError:
-                    step = -np.linalg.lstsq(H + reg, grad, rcond=None)[0]
-                steps[m] = step
-                trial[m] = wm + step
-            worse = []
-            for _ in range(max_halvings + 1):
-                candidate = {**weights, **trial}
-                new_state = _pass(rows, specs, candidate, x, y, fold, d, loss, h)
-                worse = [m for m in trial if _objective(new_state[m][0], trial[m]) > _objective(state[m][0], weights[m]) + 1e-12 * (1 + abs(state[m][0]))]
-                if not worse:
-                    break
-                for m in worse:
-                    steps[m] = steps[m] / 2
-                    trial[m] = weights[m] + steps[m]
-            for m in trial:
-                if m in worse:
-                    # No improving step found: keep the model where it is.
-                    steps[m] = np.zeros_like(steps[m])
-                    continue
-                weights[m] = trial[m]
-                state[m] = new_state[m]
-            active = {m for m in active if np.max(np.abs(steps[m])) > tol * (1 + np.max(np.abs(weights[m])))}
+        else:
+            raise RuntimeError(f"{len(active)} linear models did not converge in {max_iter} iterations")
     return weights
 
 

@@ -51,11 +51,11 @@ def upsert_feed(spark: SparkSession, table_path: str, feed: DataFrame, initial:
     the same feed again leaves the table unchanged. The new table is
     checkpointed before it replaces the old one.
     """
-    try:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+    exists = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    if exists or initial is None:
         current = _stored_as_versions(spark.read.parquet(table_path))
-    except Exception:
-        if initial is None:
-            raise
+    else:
         current = feed_src.snapshot_versions(initial)
     versions = current.unionByName(feed_src.feed_versions(feed))
     merged = materialize(feed_src.newest_versions(versions))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,7 +190,7 @@ def linear_cv_scores(train: DataFrame, cs, loss: str, **fit_args) -> tuple[DataF
     rows = []
     for ci, c in enumerate(cs):
         ids = [ci * len(folds) + j for j, f in enumerate(folds) if f >= 0]
-        rows.append((ci, float(c), sum(acc.get(m, 0.0) for m in ids) / len(ids)))
+        rows.append((ci, float(c), float(np.mean([acc[m] for m in ids if m in acc]))))
     refits = {float(c): weights[ci * len(folds) + len(folds) - 1] for ci, c in enumerate(cs)}
     scores = train.sparkSession.createDataFrame(rows, "candidate int, C double, mean_accuracy double")
     return scores, refits
@@ -202,4 +203,4 @@ def logistic_regression_tune(spark: SparkSession, root: str) -> DataFrame:
 
 def linear_svm_tune(spark: SparkSession, root: str) -> DataFrame:
     """Ten-fold accuracy of the soft-margin linear SVM for each C (smoothed hinge)."""
-    return linear_cv_scores(prepared(spark, root).train, SVM_C, "hinge", max_iter=5, max_halvings=2)[0]
+    return linear_cv_scores(prepared(spark, root).train, SVM_C, "hinge")[0]

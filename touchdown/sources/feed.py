@@ -61,7 +61,20 @@ def _typed(v: Column, spark_type: str) -> Column:
 
 
 def _type_ok(v: Column, spark_type: str) -> Column:
-    return ~_present(v) | _type(v).isin(*_ACCEPTS[spark_type])
+    fits = F.try_variant_get(v, "$", spark_type).isNotNull()  # an int field may hold a larger number
+    return ~_present(v) | (_type(v).isin(*_ACCEPTS[spark_type]) & fits)
+
+
+def parsed_body(feed: DataFrame) -> Column:
+    """The body as a variant; null unless the whole text is one JSON value.
+
+    The JSON parser ignores what follows the first value. Inside brackets and inside an
+    object such a rest breaks the syntax or adds an element. Repeated fields are allowed.
+    """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    in_list = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}")))
+    return F.when((F.size(_array_of(in_list)) == 1) & in_object.isNotNull(), F.try_parse_json("body"))
 
 
 def _array_of(v: Column) -> Column:
@@ -127,10 +140,10 @@ def feed_objects(feed: DataFrame) -> DataFrame:
     from 0 in its ``docs`` array.
     """
     parsed = feed.filter(F.col("status_code") == 200).select(
-        "response_id", "received_at", F.try_parse_json("body").alias("v")
+        "response_id", "received_at", parsed_body(feed).alias("v")
     ).filter(F.col("v").isNotNull())
     docs = _field(F.col("v"), "docs")
-    is_page = _is_object(F.col("v")) & _present(docs)
+    is_page = F.coalesce(_is_object(F.col("v")) & _is_array(docs), F.lit(False))
     objs = F.when(is_page, F.coalesce(_array_of(docs), F.array())).otherwise(F.array(F.col("v")))
     return parsed.select(
         "response_id", "received_at", F.posexplode(objs).alias("doc_idx", "obj")
@@ -173,7 +186,7 @@ def quarantine(feed: DataFrame) -> DataFrame:
         "response_id", F.lit(None).cast("int").alias("doc_idx"), F.lit("status").alias("reason")
     )
     malformed = feed.filter(
-        (F.col("status_code") == 200) & F.try_parse_json("body").isNull()
+        (F.col("status_code") == 200) & parsed_body(feed).isNull()
     ).select("response_id", F.lit(None).cast("int").alias("doc_idx"), F.lit("malformed").alias("reason"))
     checked = objects_with_checks(feed)
     bad = checked.filter(~F.col("id_ok") | ~F.col("types_ok")).select(
