@@ -202,7 +202,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         rows.where("size(prefix) > 0").select("gid", "n", F.posexplode("prefix").alias("at", "token"))
         .select("token", "gid", "n", (F.col("n") - F.col("at")).alias("rest"))
         .withColumn("pivot", F.min(F.struct("gid", "n", "rest")).over(run)).withColumn("last", F.max("gid").over(run))
-        .where("pivot.gid <> last").drop("last"))
+        .where("pivot.gid <> last").drop("last").distinct())      # each task has sent its own copy of a repeated set
     groups = sets.groupBy("gid").agg(F.min("sid").alias("lead"), F.max("sid").alias("last"))
     to_pivot = met.where((F.col("gid") != F.col("pivot.gid")) & _overlap_possible("rest", "pivot.rest", F.col("n") + F.col("pivot.n"), percent))
     to_pivot = (
