@@ -201,14 +201,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     met = materialize(
         rows.where("size(prefix) > 0").select("gid", "n", F.posexplode("prefix").alias("at", "token"))
         .select("token", "gid", "n", (F.col("n") - F.col("at")).alias("rest"))
-        .withColumn("pivot", F.min(F.struct("gid", "n", "rest")).over(run)).withColumn("last", F.max("gid").over(run))
-        .where("pivot.gid <> last").drop("last").distinct())      # each task has sent its own copy of a repeated set
-    groups = sets.groupBy("gid").agg(F.min("sid").alias("lead"), F.max("sid").alias("last"))
-    to_pivot = met.where((F.col("gid") != F.col("pivot.gid")) & _overlap_possible("rest", "pivot.rest", F.col("n") + F.col("pivot.n"), percent))
+        .withColumn("low", F.min("gid").over(run)).withColumn("high", F.max("gid").over(run))
+        .where("low <> high").select("token", "gid", "n", "rest").distinct())      # each task has sent its own copy of a repeated set
+    groups = materialize(sets.groupBy("gid").agg(F.min(F.struct("id", "sid")).alias("first"), F.count(F.lit(1)).alias("n_sets")).select(
+        "gid", F.col("first.id").alias("first"), F.col("first.sid").alias("lead"), "n_sets"))
+    # copies mostly resemble the document they come from more than each other, so the smallest id is the pivot
+    to_pivot = met.join(groups.select("gid", "first"), "gid").withColumn("pivot", F.min(F.struct("first", "gid", "n", "rest")).over(run)).where((F.col("gid") != F.col("pivot.gid")) & _overlap_possible("rest", "pivot.rest", F.col("n") + F.col("pivot.n"), percent))
     to_pivot = (
         to_pivot.select("gid", F.col("pivot.gid").alias("pivot")).distinct()
         .join(groups.select("gid", F.col("lead").alias("a")), "gid").join(groups.select(F.col("gid").alias("pivot"), F.col("lead").alias("b")), "pivot").select("a", "b"))
-    in_group = sets.join(groups.where("lead <> last"), "gid").where("sid <> lead").select(F.col("sid").alias("a"), F.col("lead").alias("b"))
+    in_group = sets.join(groups.where("n_sets > 1"), "gid").where("sid <> lead").select(F.col("sid").alias("a"), F.col("lead").alias("b"))
     links = _verified(to_pivot.unionByName(in_group), sets.select("sid", "id", "version"), docs, percent)
     links = links.unionByName(_verified(_between_components(met, sets, groups, links, percent), sets.select("sid", "id", "version"), docs, percent))
 
@@ -223,7 +225,7 @@ def _between_components(met: DataFrame, sets: DataFrame, groups: DataFrame, link
     """Pairs of sets that share a prefix shingle, may be similar, and are not yet connected."""
     parts = connected_components(links)
     placed = sets.join(parts, sets["sid"] == parts["node"], "left").select("gid", "sid", F.coalesce("component", "sid").alias("part"))
-    same_prefix = sets.join(groups.where("lead <> last"), "gid").select(F.col("gid").alias("token"), "gid", "n", F.col("n").alias("rest")).distinct()
+    same_prefix = sets.join(groups.where("n_sets > 1"), "gid").select(F.col("gid").alias("token"), "gid", "n", F.col("n").alias("rest")).distinct()
     run = Window.partitionBy("token")
     runs = materialize(
         met.select("token", "gid", "n", "rest").unionByName(same_prefix).join(placed, "gid")
