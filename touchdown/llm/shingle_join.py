@@ -231,13 +231,9 @@ def _between_components(met: DataFrame, sets: DataFrame, groups: DataFrame, link
         met.select("token", "gid", "n", "rest").unionByName(same_prefix).join(placed, "gid")
         .withColumn("low", F.min("part").over(run)).withColumn("high", F.max("part").over(run))
         .where("low <> high").select("token", "part", "sid", "n", "rest"))
-    parts = runs.select("token", "part").distinct()
-    meeting = parts.withColumnRenamed("part", "part_a").join(parts.withColumnRenamed("part", "part_b"), "token").where("part_a < part_b")
-    a = runs.select("token", *[F.col(c).alias(f"{c}_a") for c in ("part", "sid", "n", "rest")])
-    b = runs.select("token", *[F.col(c).alias(f"{c}_b") for c in ("part", "sid", "n", "rest")])
+    a, b = (runs.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("part", "sid", "n", "rest")]) for side in "ab")
     return (
-        meeting.join(a, ["token", "part_a"])
-        .join(b, ["token", "part_b"]).where(_overlap_possible("rest_a", "rest_b", F.col("n_a") + F.col("n_b"), percent))
+        a.join(b, "token").where((F.col("part_a") < F.col("part_b")) & _overlap_possible("rest_a", "rest_b", F.col("n_a") + F.col("n_b"), percent))
         .select(F.col("sid_a").alias("a"), F.col("sid_b").alias("b")).distinct())
 
 
