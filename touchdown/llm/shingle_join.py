@@ -38,7 +38,7 @@ from touchdown.session import materialize
 
 WORDS = 5
 PERCENT = 75
-COUNT_BITS = 25
+COUNT_BITS = 23
 _PARTS = 512
 _BASE = 0xD6E8FEB86659FD93
 
@@ -197,16 +197,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.min(F.struct("id", "version")).alias("first"), F.max("n").alias("n"), F.max_by("gid", F.size("prefix")).alias("gid")
     ).select("sid", "n", "gid", "first.id", "first.version"))
 
+    # copies mostly resemble the document they come from more than each other, so the smallest id is the pivot;
+    # rows of one document differ in their first two columns only, which keeps the shuffle small
     run = Window.partitionBy("token")
     met = materialize(
-        rows.where("size(prefix) > 0").select("gid", "n", F.posexplode("prefix").alias("at", "token"))
-        .select("token", "gid", "n", (F.col("n") - F.col("at")).alias("rest"))
+        rows.where("size(prefix) > 0").select("gid", "n", "id", F.posexplode("prefix").alias("at", "token"))
+        .select("token", (F.col("n") - F.col("at")).alias("rest"), "gid", "n", "id")
         .withColumn("low", F.min("gid").over(run)).withColumn("high", F.max("gid").over(run))
-        .where("low <> high").select("token", "gid", "n", "rest").distinct())      # each task has sent its own copy of a repeated set
+        .where("low <> high").groupBy("token", "gid", "n", "rest").agg(F.min("id").alias("id"))      # each task has sent its own copy of a repeated set
+        .withColumn("pivot", F.min(F.struct("id", "gid", "n", "rest")).over(run)).drop("id"))
     groups = materialize(sets.groupBy("gid").agg(F.min(F.struct("id", "sid")).alias("first"), F.count(F.lit(1)).alias("n_sets")).select(
-        "gid", F.col("first.id").alias("first"), F.col("first.sid").alias("lead"), "n_sets"))
-    # copies mostly resemble the document they come from more than each other, so the smallest id is the pivot
-    to_pivot = met.join(groups.select("gid", "first"), "gid").withColumn("pivot", F.min(F.struct("first", "gid", "n", "rest")).over(run)).where((F.col("gid") != F.col("pivot.gid")) & _overlap_possible("rest", "pivot.rest", F.col("n") + F.col("pivot.n"), percent))
+        "gid", F.col("first.sid").alias("lead"), "n_sets"))
+    to_pivot = met.where((F.col("gid") != F.col("pivot.gid")) & _overlap_possible("rest", "pivot.rest", F.col("n") + F.col("pivot.n"), percent))
     to_pivot = (
         to_pivot.select("gid", F.col("pivot.gid").alias("pivot")).distinct()
         .join(groups.select("gid", F.col("lead").alias("a")), "gid").join(groups.select(F.col("gid").alias("pivot"), F.col("lead").alias("b")), "pivot").select("a", "b"))
