@@ -1,79 +1,32 @@
-"""Exact k-nearest-neighbour search without comparing every pair.
-
-Every point gets a few pivot coordinates: its distances to a handful of
-well-spread reference points. For a metric (L1 or L2) the triangle
-inequality gives |d(q, o) - d(r, o)| <= d(q, r), so any point within
-distance r of a query differs from it by at most r in every pivot
-coordinate and lies in one of the 3^m grid cells around the query's cell
-when the cell side is r. A round joins each pending query with the points
-of its surrounding cells, keeps candidates within the side length and
-settles the queries that found k of them: those k are exactly the k
-nearest, ties included. Unsettled queries go to the next round with a
-doubled side; once the side spans the data every query settles, so the
-result is always exact. Distances are plain column arithmetic over the
-vector elements, so they stay inside whole-stage code generation.
+"""Exact k-nearest-neighbour search, block by block.
+
+Queries and reference points are dealt into blocks of about ``BLOCK_ROWS`` rows by a hash of
+their ids, so no block is larger than the others whatever the data. Every block of queries
+meets every block of references once, in a task that computes their distances with numpy and
+keeps the ``k`` nearest per query. Only these short lists are shuffled and merged. The work
+is that of comparing all pairs; the rows sent grow with the number of blocks on the other side.
 """
 
 from __future__ import annotations
 
-import itertools
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchdown.session import materialize
 
-PIVOTS = 3
-GRID_DIMS = 3
-# Aim for about this many candidate points per query in the first round, per neighbour asked.
-CANDIDATES_PER_NEIGHBOUR = 8
-
-
-def distance(a: Column, b: Column, p: int, n: int) -> Column:
-    """Minkowski distance (p 1 or 2) between two ``array<double>`` columns of length n."""
-    if p == 1:
-        total = F.abs(a[0] - b[0])
-        for i in range(1, n):
-            total = total + F.abs(a[i] - b[i])
-        return total
-    total = (a[0] - b[0]) * (a[0] - b[0])
-    for i in range(1, n):
-        total = total + (a[i] - b[i]) * (a[i] - b[i])
-    return F.sqrt(total)
-
-
-def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
-    """Ensure at least ``per_core`` partitions per core, so pair work splits evenly."""
-    want = df.sparkSession.sparkContext.defaultParallelism * per_core
-    if df.rdd.getNumPartitions() < want:
-        return materialize(df.repartition(want))
-    return df
-
+#: Rows of a block; a task holds a matrix of its square.
+BLOCK_ROWS = 1024
 
-def _lit_vec(v: Sequence[float]) -> Column:
-    return F.array(*[F.lit(float(x)) for x in v])
 
-
-def choose_grid_dims(refs: DataFrame, vec: str, n: int, dims: int) -> list[int]:
-    """Indexes of the ``dims`` vector elements with the most distinct values."""
-    row = refs.agg(*[F.approx_count_distinct(F.col(vec)[i]).alias(f"d{i}") for i in range(n)]).first()
-    return sorted(range(n), key=lambda i: (-row[f"d{i}"], i))[: min(dims, n)]
-
-
-def choose_pivots(refs: DataFrame, vec: str, rid: str, p: int, n: int, m: int) -> list[list[float]]:
-    """``m`` spread-out reference points: first the point farthest from the mean,
-    then each time the point farthest from all pivots chosen so far."""
-    mean_row = refs.agg(*[F.avg(F.col(vec)[i]).alias(f"m{i}") for i in range(n)]).first()
-    anchor = _lit_vec([mean_row[f"m{i}"] or 0.0 for i in range(n)])
-    far = F.struct(distance(F.col(vec), anchor, p, n), F.col(rid))
-    first = refs.agg(F.max_by(F.col(vec), far)).first()[0]
-    pivots = [list(first)]
-    while len(pivots) < m:
-        nearest = F.least(*[distance(F.col(vec), _lit_vec(o), p, n) for o in pivots]) if len(pivots) > 1 else distance(F.col(vec), _lit_vec(pivots[0]), p, n)
-        nxt = refs.agg(F.max_by(F.col(vec), F.struct(nearest, F.col(rid)))).first()[0]
-        pivots.append(list(nxt))
-    return pivots
+def _dealt(rows: DataFrame, key: str, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+    """Each row in its own block, once for every block of the other side."""
+    block: Column = F.pmod(F.xxhash64(key), F.lit(own_blocks)).cast("int")
+    return rows.withColumn(own, block).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
 
 
 def k_nearest(
@@ -86,108 +39,48 @@ def k_nearest(
     vec: str = "x",
     label: str = "label",
     group: str | None = None,
-    pivots_count: int = 0,
-    grid_dims: int = GRID_DIMS,
 ) -> DataFrame:
     """The ``k`` nearest refs of every query: ``qid, rank, rid, label, dist``.
 
     ``queries`` has ``qid`` and ``vec``; ``refs`` has ``rid``, ``vec`` and
-    ``label``. Ties in distance go to the smaller ``rid``. With ``group``
-    set (a column on both sides), a query only matches refs of another group
-    (out-of-fold neighbours). A query with fewer than ``k`` eligible refs
-    gets all of them.
+    ``label``. ``p`` is 1 or 2 (Manhattan or Euclidean distance). Ties in distance
+    go to the smaller ``rid``. With ``group`` set (a column on both sides), a query
+    only matches refs of another group (out-of-fold neighbours). A query with fewer
+    than ``k`` eligible refs gets all of them.
     """
-    q = queries.select(F.col(qid).alias("_qid"), F.col(vec).alias("_qx"),
-                       *([F.col(group).alias("_qg")] if group else []))
-    r = refs.select(F.col(rid).alias("_rid"), F.col(vec).alias("_rx"), F.col(label).alias("_lab"),
-                    *([F.col(group).alias("_rg")] if group else []))
-    first = r.select(F.array_size("_rx")).first()
-    if first is None:
-        return _empty(queries, qid)
-    n = first[0]
-    if pivots_count:
-        pivots = choose_pivots(r, "_rx", "_rid", p, n, pivots_count)
-        coords = [distance(F.col("_rx"), _lit_vec(o), p, n) for o in pivots]
-        qcoords = [distance(F.col("_qx"), _lit_vec(o), p, n) for o in pivots]
-    else:
-        dims = choose_grid_dims(r, "_rx", n, grid_dims)
-        coords = [F.col("_rx")[i] for i in dims]
-        qcoords = [F.col("_qx")[i] for i in dims]
-    r = spread(r.withColumns({f"_t{j}": c for j, c in enumerate(coords)}))
-    q = q.withColumns({f"_s{j}": c for j, c in enumerate(qcoords)})
-    pivots = coords
-    m = len(pivots)
-    stats = r.agg(F.count(F.lit(1)).alias("n"), *[F.min(f"_t{j}").alias(f"lo{j}") for j in range(m)],
-                  *[F.max(f"_t{j}").alias(f"hi{j}") for j in range(m)]).first()
-    qstats = q.agg(F.count(F.lit(1)).alias("n"), *[F.min(f"_s{j}").alias(f"lo{j}") for j in range(m)],
-                   *[F.max(f"_s{j}").alias(f"hi{j}") for j in range(m)]).first()
-    if not qstats["n"]:
-        return _empty(queries, qid)
-    ext = [(min(stats[f"lo{j}"], qstats[f"lo{j}"]), max(stats[f"hi{j}"], qstats[f"hi{j}"])) for j in range(m)]
-    span = max(hi - lo for lo, hi in ext) or 1.0
-    volume = 1.0
-    for lo, hi in ext:
-        volume *= max(hi - lo, span / 1000.0)
-    want = CANDIDATES_PER_NEIGHBOUR * k
-    side = (want * volume / ((3 ** m) * max(stats["n"], 1))) ** (1.0 / m)
-    side = min(max(side, span / 4096.0), span)
-    grid = list(range(m))
-    qs = {"n": qstats["n"]}
-
-    offsets = list(itertools.product((-1, 0, 1), repeat=len(grid)))
-    offs = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])
-    cells = [f"_c{j}" for j in range(len(grid))]
-    pending = q
-    remaining = qs["n"]
-    results = []
-    while remaining > 0:
-        final = side >= span
-        rc = r.select("*", *[F.floor(F.col(f"_t{i}") / F.lit(side)).alias(c) for c, i in zip(cells, grid)])
-        probe = pending.select(
-            "*", *[F.floor(F.col(f"_s{i}") / F.lit(side)).alias(c) for c, i in zip(cells, grid)]
-        )
-        probe = probe.withColumn("_o", F.explode(offs)).withColumns(
-            {c: F.col(c) + F.col("_o")[j] for j, c in enumerate(cells)}
-        ).drop("_o")
-        pairs = probe.join(rc, cells, "inner")
+    def side(rows: DataFrame, key: str, *more: Column) -> DataFrame:
+        return materialize(rows.select(F.col(key).alias("_id"), F.col(vec).alias("_x"), (F.col(group) if group else F.lit(0)).alias("_g"), *more))
+
+    q, r = side(queries, qid), side(refs, rid, F.col(label).alias("_lab"))
+    q_blocks, r_blocks = (max(1, math.ceil(rows.count() / BLOCK_ROWS)) for rows in (q, r))
+
+    def nearest(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        b = b.sort_values("_id")                # a stable sort by distance then leaves ties in id order
+        dist = np.zeros((len(a), len(b)))
+        if dist.size:
+            for x, y in zip(np.stack(a["_x"]).T, np.stack(b["_x"]).T):
+                gap = x[:, None] - y[None, :]
+                dist += np.abs(gap) if p == 1 else gap * gap
+            if p == 2:
+                dist = np.sqrt(dist)
         if group:
-            pairs = pairs.filter(F.col("_qg") != F.col("_rg"))
-        pairs = pairs.withColumn("_d", distance(F.col("_qx"), F.col("_rx"), p, n))
-        if not final:
-            pairs = pairs.filter(F.col("_d") <= F.lit(side))
-        by_query = Window.partitionBy("_qid")
-        top = (
-            pairs.select("_qid", "_rid", "_lab", "_d")
-            .withColumn("_rank", F.row_number().over(by_query.orderBy("_d", "_rid")))
-            .withColumn("_found", F.count(F.lit(1)).over(by_query))
-            .filter(F.col("_rank") <= k)
-        )
-        if not final:
-            top = top.filter(F.col("_found") >= k)
-        top = materialize(top.drop("_found"))
-        results.append(top)
-        if final:
-            break
-        settled = top.filter(F.col("_rank") == 1).count()
-        remaining -= settled
-        if remaining <= 0:
-            break
-        pending = pending.join(top.filter(F.col("_rank") == 1).select("_qid"), "_qid", "left_anti")
-        if settled == 0 or remaining < qs["n"]:
-            pending = materialize(pending)
-        side = min(side * 2.0, span)
-    out = results[0]
-    for t in results[1:]:
-        out = out.unionByName(t)
-    return out.select(
+            dist[a["_g"].to_numpy()[:, None] == b["_g"].to_numpy()[None, :]] = np.inf
+        order = np.argsort(dist, axis=1, kind="stable")[:, :k]
+        best = np.take_along_axis(dist, order, 1).ravel()
+        found = pd.DataFrame({
+            "_qid": np.repeat(a["_id"].to_numpy(), order.shape[1]), "_rid": b["_id"].to_numpy()[order.ravel()],
+            "_lab": b["_lab"].to_numpy()[order.ravel()], "_d": best})
+        return found[np.isfinite(best)]
+
+    kinds = dict(q.dtypes)["_id"], dict(r.dtypes)["_id"], dict(r.dtypes)["_lab"]
+    lists = (
+        _dealt(q, "_id", "_qb", q_blocks, "_rb", r_blocks).groupBy("_qb", "_rb")
+        .cogroup(_dealt(r, "_id", "_rb", r_blocks, "_qb", q_blocks).groupBy("_qb", "_rb"))
+        .applyInPandas(nearest, "_qid {}, _rid {}, _lab {}, _d double".format(*kinds)))
+    rank = F.row_number().over(Window.partitionBy("_qid").orderBy("_d", "_rid"))
+    return materialize(lists.withColumn("_rank", rank).where(F.col("_rank") <= k)).select(
         F.col("_qid").alias(qid), F.col("_rank").cast("int").alias("rank"), F.col("_rid").alias(rid),
-        F.col("_lab").alias(label), F.col("_d").alias("dist"),
-    )
-
-
-def _empty(queries: DataFrame, qid: str) -> DataFrame:
-    t = queries.schema[qid].dataType.simpleString()
-    return queries.sparkSession.createDataFrame([], f"{qid} {t}, rank int, rid bigint, label int, dist double")
+        F.col("_lab").alias(label), F.col("_d").alias("dist"))
 
 
 def majority_vote(neighbours: DataFrame, ks: Sequence[int], qid: str = "qid", label: str = "label") -> DataFrame:
