@@ -163,6 +163,18 @@ def test_main_text_of_unseen_pages():
     assert html_text.main_text(html_text.parse_page(None), np.ones(1)) == ""
 
 
+@pytest.mark.parametrize("html, texts", [
+    ("<p>one</p><![foo]><p>two</p>", ["one", "two"]),
+    ("<p>one</p><![ <p>two</p><p>three", ["one", "two", "three"]),
+    ("<p>one</p><!--[if IE]><p>old</p><![endif]--><p>two</p><![endif]--><p>three</p>", ["one", "two", "three"]),
+    ("<html><head><title>t</title><meta name='a'><script>x</script><p>one</p><p>two</p>", ["one", "two"]),
+    ("<head><title>t</title> one <b>two</b>", ["one two"]),
+    ("<head><noscript><p>x</p></noscript><style>p {}</style></head><p>one</p>", ["one"]),
+])
+def test_pages_are_read_to_their_end(html, texts):
+    assert [text for _, text in html_text.parse_page(html).texts] == texts
+
+
 def test_toxicity_network_learns_words():
     rng = np.random.default_rng(4)
     texts = [" ".join(rng.choice([f"w{k}" for k in range(300)], 50)) + (" vile" if k % 4 == 0 else "") for k in range(600)]

@@ -11,8 +11,9 @@ The trees are trained on ``TRAINING_PAGES`` pages made up by :func:`training_pag
 known. They vary the tags and names of all parts, also without any telling name.
 
 Blocks of text are joined by an empty line; white space inside a block becomes one space; character
-references are decoded. Scripts, styles and the like never count as text. A page that ends inside a tag
-loses that tag only. Null and empty pages give an empty text.
+references are decoded. Titles, scripts, styles and the like never count as text. As in browsers, a head
+ends at the first text or element that cannot stand in it, and marked sections are comments. A page that
+ends inside a tag loses that tag only. Null and empty pages give an empty text.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ from touchdown.llm.boosting import Trees, fit_trees, predict_trees
 TRAINING_PAGES = 700
 
 #: Elements that never hold readable text.
-SILENT = frozenset("head script style noscript template svg iframe object select textarea button".split())
+SILENT = frozenset("head title script style noscript template svg iframe object select textarea button".split())
+#: Elements that may stand in a head; any other one ends it.
+IN_HEAD = frozenset("html head title base basefont bgsound link meta style script noscript noframes template".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset(
     "html body main article section div header footer nav aside form fieldset p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th "
@@ -84,12 +87,12 @@ class PageParser(HTMLParser):
             self.here.size += len(text)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.silent == ["head"] and tag not in IN_HEAD:
+            self.silent = []                     # a head that was never closed
         if self.silent or tag in SILENT:
             if tag in SILENT:
                 self.silent.append(tag)
-            if tag != "body" or self.silent != ["head"]:
-                return
-            self.silent = []                     # a head that was never closed
+            return
         if tag == "a":
             self.links = 1
         elif tag in ("br", "hr", "img"):
@@ -122,11 +125,19 @@ class PageParser(HTMLParser):
             self.here = at.parent
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip():
+            self.silent = []
         if not self.silent:
             self.parts.append(data)
             if self.links:
                 self.here.linked += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a marked section: CDATA to its own end, any other to the next ``>``."""
+        if self.rawdata.startswith("<![CDATA[", i):
+            return super().parse_marked_section(i, report)
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def unknown_decl(self, data: str) -> None:
         """Marked sections are no text."""
 
@@ -137,11 +148,8 @@ def parse_page(html: str | None) -> PageParser:
     if cut > html.rfind(">") and re.match(r"<[A-Za-z/!?]", html[cut:]):
         html = html[:cut]
     page = PageParser()
-    try:
-        page.feed(html)
-        page.close()
-    except AssertionError:      # markup that the parser gives up on: what was read so far counts
-        pass
+    page.feed(html)
+    page.close()
     page.flush()
     for element in reversed(page.elements):
         parent = element.parent
