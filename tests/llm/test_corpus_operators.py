@@ -103,6 +103,16 @@ def test_passages_are_found_with_few_edits(spark):
     assert {(r.id, r.item) for r in found.collect()} == {(1, 9), (4, 9)}
 
 
+def test_quotes_are_found_wherever_they_start(spark):
+    rng = np.random.default_rng(6)
+    item, other = ("".join(rng.choice(list("abcdefghij"), 700)) for _ in range(2))
+    length = decontaminate.SHORTEST_QUOTE
+    rows = [(k, other[:k] + item[k:k + length] + other[k:]) for k in range(0, 700 - length + 1)] + [(1000, other), (1001, other + item[50:110])]
+    docs, items = spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame([(8, "short item"), (9, item)], "item_id bigint, text string")
+    assert sorted((r.id, r.item) for r in decontaminate.find_passages(docs, items).collect()) == [(k, 9) for k in range(700 - length + 1)]
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()) == [1000, 1001]
+
+
 def test_mix_meets_its_targets(spark, empty):
     rows = [(k, "w " * (k % 50 + 1), (None, "a", "b", "c")[k % 4 if k % 7 else 0]) for k in range(900)]
     out = mixing.choose_copies(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), fan_in=40).collect()

@@ -1,15 +1,17 @@
 """Find benchmark passages in documents, also when they were slightly edited.
 
-Benchmark items are cut into overlapping segments of at most ``SEGMENT`` bytes. A document
-contains a segment if some region differs from it by at most ``BUDGET`` of its length in edits
-(inserted, deleted or changed bytes). Letter case A-Z and the kind and amount of white space
-do not count.
+Benchmark items are cut into overlapping segments of at most ``SEGMENT`` bytes, one from every
+``STEP`` bytes on. A document contains a segment if some region differs from it by at most
+``BUDGET`` of its length in edits (inserted, deleted or changed bytes). Letter case A-Z and the
+kind and amount of white space do not count. So every quote of ``SHORTEST_QUOTE`` bytes of an item
+is found, wherever in the item it starts; of items shorter than a segment, only the whole.
 
 The search follows the q-gram lemma: a region within ``k`` edits of a segment of length ``m``
 shares at least ``m - q + 1 - k q`` of its q-grams, and these lie on diagonals (document position
-minus segment position) at most ``k`` apart. Shared q-grams are counted in half-overlapping
+minus item position) at most ``k`` apart. Shared q-grams are counted in half-overlapping
 bands of diagonals ``2 k`` wide; bands that reach the bound are verified by an alignment that
-stays within the band.
+stays within the band. Only items are indexed; a first count, in half-overlapping stretches of an
+item, leaves few q-grams to be counted for each of their segments.
 
 Documents are never shuffled or collected. The benchmark is read in blocks of ``BLOCK`` bytes;
 each block is indexed and sent to all tasks, so any number of items works, one pass each.
@@ -34,21 +36,25 @@ from touchdown.session import materialize
 
 Q = 8
 SEGMENT = 120
+STEP = 15
+SHORTEST_QUOTE = SEGMENT + STEP - 1
 BUDGET = 0.1
 LEAST_SHARED = 16
 BLOCK = 8 << 20
 _TABLE_BITS = 22
 
 
-class Segments(NamedTuple):
-    """Segments of one block of benchmark items, and an index of their q-grams."""
-    items: np.ndarray       # item of each segment
+class Items(NamedTuple):
+    """One block of benchmark items, and an index of their q-grams."""
+    ids: list[int]
     texts: list[bytes]
-    edits: np.ndarray       # budget of each segment
+    length: np.ndarray      # of an item's segments
+    edits: np.ndarray       # budget of each of them
+    first: np.ndarray       # number of the item's first segment, and of all segments at the end
     grams: np.ndarray       # distinct q-grams, sorted
     begins: np.ndarray      # where each gram's occurrences begin in the next two
-    segment: np.ndarray     # segment of each occurrence
-    place: np.ndarray       # position of each occurrence in its segment
+    owner: np.ndarray       # item of each occurrence
+    place: np.ndarray       # position of each occurrence in its item
 
 
 def normalised(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,31 +76,26 @@ def qgrams(data: np.ndarray) -> np.ndarray:
     return np.ndarray((max(0, len(data) - Q + 1),), np.dtype("<u8"), data, strides=(1,)).copy() if len(data) >= Q else np.zeros(0, np.uint64)
 
 
-def index_items(items: list[tuple[int, str]], segment: int = SEGMENT, budget: float = BUDGET) -> Segments:
-    owners, texts, edits, grams, owner, place = [], [], [], [], [], []
+def index_items(items: list[tuple[int, str]]) -> Items:
+    ids, texts, grams = [], [], []
     for item, text in items:
         raw = np.frombuffer((text or "").strip().encode(), np.uint8)
         data = normalised(raw, np.array([0, len(raw)]))[0]
-        step = segment // 2
-        for begin in range(0, max(1, len(data) - segment + step), step):
-            part = data[begin:begin + segment]
-            if len(part) < segment <= len(data):
-                part = data[-segment:]
-            if len(part) < Q:
-                continue
-            own = qgrams(part)
-            grams.append(own)
-            owner.append(np.full(len(own), len(texts)))
-            place.append(np.arange(len(own)))
-            owners.append(item)
-            texts.append(part.tobytes())
-            edits.append(min(int(len(part) * budget), max(0, len(own) - LEAST_SHARED) // Q))
-    if not texts:
-        return Segments(np.zeros(0, np.int64), [], *[np.zeros(0, np.int64)] * 2, np.zeros(1, np.int64), *[np.zeros(0, np.int64)] * 2)
-    every = np.concatenate(grams)
+        if len(data) >= Q:
+            ids.append(item)
+            texts.append(data.tobytes())
+            grams.append(qgrams(data))
+    sizes = np.array([len(t) for t in texts], np.int64)
+    length = np.minimum(sizes, SEGMENT)
+    edits = np.minimum((length * BUDGET).astype(np.int64), np.maximum(0, length - Q + 1 - LEAST_SHARED) // Q)
+    first = np.concatenate(([0], np.cumsum(-(-(sizes - length) // STEP) + 1)))
+    every = np.concatenate([np.zeros(0, np.uint64), *grams])
     order = np.argsort(every, kind="stable")
     distinct, begins = np.unique(every[order], return_index=True)
-    return Segments(np.array(owners), texts, np.array(edits), distinct, np.append(begins, len(every)), np.concatenate(owner)[order], np.concatenate(place)[order])
+    counts = sizes - Q + 1
+    owner = np.repeat(np.arange(len(texts)), counts)
+    place = np.arange(len(every)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return Items(ids, texts, length, edits, first, distinct, np.append(begins, len(every)), owner[order], place[order])
 
 
 def banded_distance(text: bytes, segment: bytes, start: int, k: int) -> int:
@@ -120,8 +121,14 @@ def banded_distance(text: bytes, segment: bytes, start: int, k: int) -> int:
     return int(row.min())
 
 
-def find_segments(data: np.ndarray, offsets: np.ndarray, index: Segments, table: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-    """(row, segment, first byte, end byte, edits) of every segment found in a slice of texts."""
+def _repeated(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index as often as ``counts`` says, and the number of the repetition."""
+    index = np.repeat(np.arange(len(counts)), counts)
+    return index, np.arange(len(index)) - (np.cumsum(counts) - counts)[index]
+
+
+def find_segments(data: np.ndarray, offsets: np.ndarray, index: Items, table: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """(row, item, first byte, end byte, edits) of every segment found in a slice of texts."""
     flat, at, rows = normalised(data, offsets)
     keys = qgrams(flat)
     hits = np.flatnonzero(table[mix(keys) >> np.uint64(64 - _TABLE_BITS)])
@@ -129,51 +136,68 @@ def find_segments(data: np.ndarray, offsets: np.ndarray, index: Segments, table:
     known = gram < len(index.grams)
     known[known] = index.grams[gram[known]] == keys[hits[known]]
     hits, gram = hits[known], gram[known]
-    times = index.begins[gram + 1] - index.begins[gram]
-    occurrence = np.arange(times.sum()) + np.repeat(index.begins[gram] - np.cumsum(times) + times, times)
-    segment = index.segment[occurrence]
-    band = (np.repeat(hits, times) - index.place[occurrence] + 2 * SEGMENT) // np.maximum(index.edits, 1)[segment]
-    needed = np.array([len(t) for t in index.texts], np.int64) - Q + 1 - index.edits * Q
-    # every shared q-gram counts for two bands; a coarse count first drops most of them
-    bands = np.concatenate([(segment << 32) | band, (segment << 32) | (band - 1)])
-    coarse = (bands * 0x9E3779B97F4A7C1 >> 24) & 0xFFFFF
-    likely = np.bincount(coarse, minlength=1)[coarse] >= needed[bands >> 32]
-    places = np.tile(index.place[occurrence], 2)[likely]
-    found, counts = np.unique(np.unique(bands[likely] * SEGMENT + places) // SEGMENT, return_counts=True)
-    owner = found >> 32
+    hit, nth = _repeated(index.begins[gram + 1] - index.begins[gram])
+    occurrence = index.begins[gram[hit]] + nth
+    owner, place = index.owner[occurrence], index.place[occurrence]
+    shift = max(map(len, index.texts), default=0) + 2 * SEGMENT
+    band = (hits[hit] - place + shift) // np.maximum(index.edits, 1)[owner]
+    needed = index.length - Q + 1 - index.edits * Q
+
+    # every shared q-gram counts for two bands; a coarse count, also for two stretches, first drops most of them
+    owner, place, band = np.tile(owner, 2), np.tile(place, 2), np.concatenate([band, band - 1])
+    coarse = [((owner << 40) + ((place // SEGMENT + k) << 32) + band) * 0x9E3779B97F4A7C1 >> 24 & 0xFFFFF for k in (0, 1)]
+    counts = np.bincount(np.concatenate(coarse), minlength=1)
+    likely = np.maximum(counts[coarse[0]], counts[coarse[1]]) >= needed[owner]
+    owner, place, band = owner[likely], place[likely], band[likely]
+
+    # the segments that hold each q-gram; an item's last segment ends with the item
+    last, end = (index.first[1:] - index.first[:-1] - 1)[owner], np.array([len(t) for t in index.texts], np.int64)[owner] - index.length[owner]
+    low = np.maximum(0, -((index.length[owner] - Q - place) // STEP))
+    high = np.where(place >= end, last, np.minimum(place // STEP, last - 1))
+    gram, nth = _repeated(high - low + 1)
+    segment = index.first[owner[gram]] + low[gram] + nth
+    offset = place[gram] - np.minimum((low[gram] + nth) * STEP, end[gram])
+    found, counts = np.unique(np.unique(((segment << 32) | band[gram]) * SEGMENT + offset) // SEGMENT, return_counts=True)
+    owner = np.searchsorted(index.first, found >> 32, "right") - 1
     enough = counts >= needed[owner]
     done = set()
-    for band, owner in zip((found[enough] & ((1 << 32) - 1)).tolist(), owner[enough].tolist()):
-        budget, text = int(index.edits[owner]), index.texts[owner]
-        begin = (band + 1) * max(budget, 1) - 2 * SEGMENT      # middle of the band
-        for row in {int(np.searchsorted(rows, max(0, p), "right")) - 1 for p in (begin, begin + len(text) - 1)}:
-            if row >= len(rows) - 1 or (row, owner) in done:
+    for key, owner in zip(found[enough].tolist(), owner[enough].tolist()):
+        segment, band = key >> 32, key & ((1 << 32) - 1)
+        budget, length = int(index.edits[owner]), int(index.length[owner])
+        start = min((segment - int(index.first[owner])) * STEP, len(index.texts[owner]) - length)
+        text = index.texts[owner][start:start + length]
+        begin = (band + 1) * max(budget, 1) - shift + start      # middle of the band
+        for row in {int(np.searchsorted(rows, max(0, p), "right")) - 1 for p in (begin, begin + length - 1)}:
+            if row >= len(rows) - 1 or (row, segment) in done:
                 continue
-            edits = banded_distance(flat[rows[row]:rows[row + 1]].tobytes(), text, begin - int(rows[row]), max(budget, 1))
+            whole = flat[rows[row]:rows[row + 1]].tobytes()
+            edits = banded_distance(whole, text, begin - int(rows[row]), max(budget, 1))
             if edits <= budget:
-                done.add((row, owner))
+                done.add((row, segment))
+                if not edits:
+                    begin = int(rows[row]) + whole.index(text, max(0, begin - int(rows[row]) - max(budget, 1)))
                 first = min(max(begin, int(rows[row])), int(rows[row + 1]) - 1)
-                last = min(max(begin + len(text), int(rows[row]) + 1), int(rows[row + 1])) - 1
-                yield row, owner, int(at[first]), int(at[last]) + 1, edits
+                final = min(max(begin + length, int(rows[row]) + 1), int(rows[row + 1])) - 1
+                yield row, owner, int(at[first]), int(at[final]) + 1, edits
 
 
-def _lookup(index: Segments) -> np.ndarray:
+def _lookup(index: Items) -> np.ndarray:
     table = np.zeros(1 << _TABLE_BITS, bool)
     table[mix(index.grams.astype(np.uint64)) >> np.uint64(64 - _TABLE_BITS)] = True
     return table
 
 
-def _search(index: Segments):
+def _search(index: Items):
     """(id, text) to (id, item, start, end, edits), one row per document and item found."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _lookup(index)
         for batch in batches:
             found: dict[tuple[int, int], list[int]] = {}
             for first, _, data, offsets in text_slices(batch.column(1)):
-                for row, segment, begin, end, edits in find_segments(data, offsets, index, table):
+                for row, item, begin, end, edits in find_segments(data, offsets, index, table):
                     text = data[offsets[row]:offsets[row + 1]]
                     begin, end = (int(np.count_nonzero((text[:p - offsets[row]] & 0xC0) != 0x80)) for p in (begin, end))
-                    own = found.setdefault((first + row, int(index.items[segment])), [begin, end, 0])
+                    own = found.setdefault((first + row, index.ids[item]), [begin, end, 0])
                     own[:] = min(own[0], begin), max(own[1], end), max(own[2], edits)
             rows = [r for r, _ in found]
             yield pa.RecordBatch.from_arrays(
@@ -182,7 +206,7 @@ def _search(index: Segments):
     return run
 
 
-def _clean(index: Segments, text: str):
+def _clean(index: Items, text: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _lookup(index)
         for batch in batches:
@@ -194,7 +218,7 @@ def _clean(index: Segments, text: str):
     return run
 
 
-def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", block: int = BLOCK) -> Iterator[Segments]:
+def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", block: int = BLOCK) -> Iterator[Items]:
     """Indexes over the items, each of about ``block`` bytes of text."""
     items, size = [], 0
     for item, content in benchmark.select(item_id, text).where(F.col(item_id).isNotNull() & F.col(text).isNotNull()).toLocalIterator():
