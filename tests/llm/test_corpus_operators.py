@@ -113,6 +113,14 @@ def test_quotes_are_found_wherever_they_start(spark):
     assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()) == [1000, 1001]
 
 
+def test_passages_of_items_without_an_id_are_found(spark):
+    items = spark.createDataFrame([(None, "the first question of the quiz, and its answer"), (None, "a second question, which has no answer")], "item_id bigint, text string")
+    rows = [(1, "So: the first question of the quiz, and its answer. Then a second question, which has no answer!"), (2, "neither of them")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert [(r.id, r.item) for r in decontaminate.find_passages(docs, items).collect()] == [(1, None)] * 2
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()] == [2]
+
+
 def test_mix_meets_its_targets(spark, empty):
     rows = [(k, "w " * (k % 50 + 1), (None, "a", "b", "c")[k % 4 if k % 7 else 0]) for k in range(900)]
     out = mixing.choose_copies(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), fan_in=40).collect()

@@ -46,7 +46,7 @@ _TABLE_BITS = 22
 
 class Items(NamedTuple):
     """One block of benchmark items, and an index of their q-grams."""
-    ids: list[int]
+    ids: list[int | None]
     texts: list[bytes]
     length: np.ndarray      # of an item's segments
     edits: np.ndarray       # budget of each of them
@@ -76,7 +76,7 @@ def qgrams(data: np.ndarray) -> np.ndarray:
     return np.ndarray((max(0, len(data) - Q + 1),), np.dtype("<u8"), data, strides=(1,)).copy() if len(data) >= Q else np.zeros(0, np.uint64)
 
 
-def index_items(items: list[tuple[int, str]]) -> Items:
+def index_items(items: list[tuple[int | None, str]]) -> Items:
     ids, texts, grams = [], [], []
     for item, text in items:
         raw = np.frombuffer((text or "").strip().encode(), np.uint8)
@@ -192,16 +192,17 @@ def _search(index: Items):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _lookup(index)
         for batch in batches:
-            found: dict[tuple[int, int], list[int]] = {}
+            found: dict[tuple[int, int | None, int | None], list[int]] = {}
             for first, _, data, offsets in text_slices(batch.column(1)):
                 for row, item, begin, end, edits in find_segments(data, offsets, index, table):
                     text = data[offsets[row]:offsets[row + 1]]
                     begin, end = (int(np.count_nonzero((text[:p - offsets[row]] & 0xC0) != 0x80)) for p in (begin, end))
-                    own = found.setdefault((first + row, index.ids[item]), [begin, end, 0])
+                    known = index.ids[item]
+                    own = found.setdefault((first + row, known, item if known is None else None), [begin, end, 0])
                     own[:] = min(own[0], begin), max(own[1], end), max(own[2], edits)
-            rows = [r for r, _ in found]
+            rows = [r for r, *_ in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array([i for _, i in found], pa.int64()),
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array([i for _, i, _ in found], pa.int64()),
                  *[pa.array([v[k] for v in found.values()], pa.int64()) for k in range(3)]], ["id", "item", "start", "end", "edits"])
     return run
 
@@ -221,7 +222,7 @@ def _clean(index: Items, text: str):
 def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", block: int = BLOCK) -> Iterator[Items]:
     """Indexes over the items, each of about ``block`` bytes of text."""
     items, size = [], 0
-    for item, content in benchmark.select(item_id, text).where(F.col(item_id).isNotNull() & F.col(text).isNotNull()).toLocalIterator():
+    for item, content in benchmark.select(item_id, text).where(F.col(text).isNotNull()).toLocalIterator():
         items.append((item, content))
         size += len(content)
         if size >= block:
@@ -235,7 +236,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     """One row per document and benchmark item that it contains: ``id``, ``item``, ``start``, ``end``, ``edits``.
 
     ``start`` and ``end`` are code points around all parts found; inexact parts may be off by the
-    edit budget. ``edits`` is the largest number of edits of a part.
+    edit budget. ``edits`` is the largest number of edits of a part. Items without an id are found
+    too, each with a row of its own, in which ``item`` is null.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     layout = f"id {dict(docs.dtypes)['id']}, item bigint, start bigint, end bigint, edits bigint"
