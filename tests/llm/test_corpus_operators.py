@@ -200,3 +200,18 @@ def test_toxicity_network_learns_words():
     table, bias, weights, offset = toxicity.train([(t, int(k % 4 == 0)) for k, t in enumerate(parts[:400])])
     scores = [np.maximum(toxicity.pooled(table, t, np.array([0, len(t)]))[0] + bias, 0) @ weights + offset for t in parts[400:]]
     assert min(scores[::4]) > max(s for k, s in enumerate(scores) if k % 4)
+
+
+def test_toxicity_thresholds_use_all_labels_kept_out_of_training(spark):
+    # made-up words; the rare language has too few toxic texts for a sample to calibrate it
+    rng = np.random.default_rng(8)
+    words = {"aa": ["kalo", "miru", "loka", "rumi"], "bb": ["schein", "verung", "einver", "ungsch"]}
+    rows = []
+    for k in range(1500):
+        lang = "bb" if k % 25 < 2 else "aa"
+        rows.append((" ".join(rng.choice(words[lang], 30)) + (" vile" if k % 4 == 0 else ""), int(k % 4 == 0), lang))
+    labelled = spark.createDataFrame(rows, "text string, toxic int, lang string")
+    model = toxicity.fit_toxicity(labelled, language.fit_languages(labelled), sample=300)
+    assert set(model.thresholds) == {"", "aa", "bb"}
+    out = toxicity.score_toxicity(spark.createDataFrame([(k, t) for k, (t, *_) in enumerate(rows)], "doc_id bigint, text string"), model).collect()
+    assert sum((r.score >= toxicity.THRESHOLD) != bool(rows[r.id][1]) for r in out) <= 15

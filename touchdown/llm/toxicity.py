@@ -6,16 +6,19 @@ over the text, the strongest response of each filter is kept (max pooling), and
 gives a probability. One dimension starts as the log-odds of the bucket in the training texts;
 everything is then trained by gradient descent.
 
-Thresholds are calibrated by language on texts kept out of training. The language is predicted from
-the text. Scores are stretched so that every language's threshold lies at ``THRESHOLD`` (0.7).
+Thresholds are calibrated by language on all labelled texts kept out of training, at least a third;
+these are scored whole on the executors, and only histograms of their scores reach the driver. The
+language is predicted from the text. A language with fewer than ``LEAST_TOXIC`` toxic texts among them
+has the threshold of all languages together. Scores are stretched so that every language's threshold lies at ``THRESHOLD`` (0.7).
 
-The classifier is fitted on at most about ``SAMPLE`` labelled texts, chosen by a hash of the text;
+The network is trained on at most about ``SAMPLE`` labelled texts, chosen by a hash of the text;
 of longer texts it reads the first ``LONGEST`` words in training. Scoring reads whole texts. Texts
 without words, empty or null, get the score of a text in which no filter responds.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,6 +38,8 @@ STEM = 5
 SAMPLE = 12_000
 LONGEST = 4000
 THRESHOLD = 0.7
+LEAST_TOXIC = 10
+BINS = 100          # of the score histograms, for each unit of log-odds
 EPOCHS = 4
 
 
@@ -146,44 +151,57 @@ def _raw_scores(model: ToxicityModel, column: pa.Array) -> np.ndarray:
     return _probability((np.concatenate(parts) if parts else np.zeros(0)) + model.offset)
 
 
-def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """Threshold with the best F1, halfway to the next lower score."""
-    order = np.argsort(-scores, kind="stable")
-    ranked, hits = scores[order], np.cumsum(labels[order])
-    quality = 2 * hits / (np.arange(1, len(ranked) + 1) + labels.sum())
-    quality[:-1][ranked[:-1] == ranked[1:]] = 0
-    at = int(quality.argmax())
-    below = ranked[at + 1] if at + 1 < len(ranked) else 0.0
-    return float(np.clip((ranked[at] + below) / 2, 1e-6, 1 - 1e-6))
+def _bins(scores: np.ndarray) -> np.ndarray:
+    """Number of the histogram bin of each score; bins are equally wide in log-odds."""
+    scores = np.clip(scores.astype(float), 1e-7, 1 - 1e-7)
+    return np.floor(BINS * np.log(scores / (1 - scores))).astype(np.int64)
+
+
+def _best_threshold(bins: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> float:
+    """Threshold with the best F1 for a histogram, halfway to the next lower bin that holds a score."""
+    order = np.argsort(-bins)
+    ranked, hits = bins[order], np.cumsum(toxic[order])
+    at = int((2 * hits / (np.cumsum(rows[order]) + toxic.sum())).argmax())
+    low = _probability(ranked[at] / BINS)
+    below = _probability((ranked[at + 1] + 1) / BINS) if at + 1 < len(ranked) else 0.0
+    return float(np.clip((low + below) / 2, 1e-6, 1 - 1e-6))
+
+
+def _thresholds(model: ToxicityModel, kept_out: DataFrame) -> dict[str, float]:
+    """Best threshold of each language, and of all rows as ``""``, on rows (text, label) that trained nothing."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[tuple[str, int, int]] = Counter()
+        for batch in batches:
+            names, _ = predict(model.languages, batch.column(0))
+            found.update(zip(names, _bins(_raw_scores(model, batch.column(0))).tolist(), batch.column(1).to_pylist()))
+        names, bins, labels = zip(*found) if found else ((), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names, pa.string()), pa.array(bins, pa.int64()), pa.array(labels, pa.int32()), pa.array(found.values(), pa.int64())], ["lang", "bin", "label", "n"])
+
+    counts = kept_out.mapInArrow(count, "lang string, bin bigint, label int, n bigint").groupBy("lang", "bin").agg(
+        F.sum(F.col("n") * F.col("label")).alias("toxic"), F.sum("n").alias("rows")).toPandas()
+    every = counts.groupby("bin", as_index=False)[["toxic", "rows"]].sum()
+    parts = {"": every} | {name: own for name, own in counts.groupby("lang") if own["toxic"].sum() >= LEAST_TOXIC}
+    return {"": THRESHOLD} | {name: _best_threshold(*(own[c].to_numpy() for c in ("bin", "toxic", "rows"))) for name, own in parts.items() if own["toxic"].sum()}
 
 
 def fit_toxicity(labelled: DataFrame, languages: LanguageFilters, text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
-    """Fit on rows of ``labelled``; two thirds train the network, one third calibrates the thresholds."""
+    """Fit on rows of ``labelled``: a sample trains the network, all others calibrate the thresholds."""
     known = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    share = min(1.0, sample / max(1, known.count()))
+    share = min(2 / 3, sample / max(1, known.count()))
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, _ = predict(languages, batch.column(0))
             rows = [own[a:min(b, a + LONGEST)].tobytes() for own, at in word_buckets(batch.column(0)) for a, b in zip(at[:-1], at[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1), pa.array(names, pa.string()), batch.column(2)], ["words", "label", "lang", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1), batch.column(2)], ["words", "label", "place"])
 
     rows = (
-        known.withColumn("place", F.xxhash64("text")).where(F.pmod("place", F.lit(1 << 20)) < share * (1 << 20))
-        .mapInArrow(prepare, "words binary, label int, lang string, place bigint").orderBy("place", "label").toPandas())
-    texts = [np.frombuffer(w, np.int32).reshape(-1, 2) for w in rows["words"]]
-    labels = rows["label"].to_numpy()
-    held = np.arange(len(texts)) % 3 == 2
-    table, bias, weights, offset = train([(t, int(y)) for t, y, h in zip(texts, labels, held) if not h])
-    scores = np.array([
-        _probability(np.maximum(pooled(table, t, np.array([0, len(t)]))[0] + bias, 0) @ weights + offset) for t, h in zip(texts, held) if h])
-    labels, names = labels[held], rows["lang"].to_numpy()[held]
-    thresholds = {"": _best_threshold(scores, labels) if len(scores) and labels.any() else THRESHOLD}
-    for name in set(names):
-        own = names == name
-        if labels[own].sum() >= 10:
-            thresholds[name] = _best_threshold(scores[own], labels[own])
-    return ToxicityModel(table, bias, weights, offset, languages, thresholds)
+        known.where(chosen).withColumn("place", F.xxhash64("text"))
+        .mapInArrow(prepare, "words binary, label int, place bigint").orderBy("place", "label").toPandas())
+    texts = [(np.frombuffer(w, np.int32).reshape(-1, 2), int(y)) for w, y in zip(rows["words"], rows["label"])]
+    model = ToxicityModel(*train(texts), languages, {})
+    return model._replace(thresholds=_thresholds(model, known.where(~chosen)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
