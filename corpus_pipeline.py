@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from touchdown.llm import decontaminate, language, line_dedup, mixing, shingle_join
 from touchdown.session import materialize
 
-#: Texts go if fewer of their n-grams than this are usual in the best language.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters or in no known language; fill in missing languages."""
+    """Drop texts without letters; fill in missing languages.
+
+    However low, a score drops no text: short texts have few n-grams, and clean ones may have none
+    that is usual. A missing language stays missing if no n-gram speaks for any.
+    """
     model = language.fit_languages(docs)
     scored = language.with_language(docs, model, language="_lang", score="_score")
-    kept = scored.where((F.col("_lang") != language.UNKNOWN) & (F.col("_score") >= LEAST_LANGUAGE_SCORE))
-    return kept.withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
+    kept = scored.where(F.col("_lang") != language.UNKNOWN)
+    return kept.withColumn("lang", F.coalesce("lang", F.when(F.col("_score") > 0, F.col("_lang")))).select(docs.columns)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from touchdown.llm import components, decontaminate, exact_dedup, html_text, language, license_scan, line_dedup, mixing, pii, shingle_join, toxicity
 from touchdown.llm.boosting import predict_trees
 
@@ -162,6 +163,14 @@ def test_languages_on_held_out_texts(spark):
     assert names[:6] == ["aa", "bb", "cc", "und", "und", "und"] and names[6] != "und" and (scores[:3] > 0.8).all()
 
 
+def test_short_clean_texts_stay_in_the_mix(spark):
+    rows = [(k, f"the weather of day {k} was fair and the wind came from the west", "en") for k in range(60)]
+    rows += [(100, "Re.", "en"), (101, "Ok", None), (102, "Quick jab!", "en"), (103, "the weather was fair", None), (104, "12 %", "en"), (105, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.known_languages(spark, docs, "").collect()}
+    assert kept == {k: "en" for k in (*range(60), 100, 102, 103)} | {101: None}
+
+
 def test_licences_are_counted_at_every_place(spark):
     rows = [(1, "CC BY-NC 4.0. All rights  reserved; all Rights reserved"), (2, None), (3, "all rights"), (4, "reserved"),
             (5, "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files")]
