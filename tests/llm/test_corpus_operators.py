@@ -224,3 +224,13 @@ def test_toxicity_thresholds_use_all_labels_kept_out_of_training(spark):
     assert set(model.thresholds) == {"", "aa", "bb"}
     out = toxicity.score_toxicity(spark.createDataFrame([(k, t) for k, (t, *_) in enumerate(rows)], "doc_id bigint, text string"), model).collect()
     assert sum((r.score >= toxicity.THRESHOLD) != bool(rows[r.id][1]) for r in out) <= 15
+
+
+def test_copies_of_a_text_do_not_swell_the_training_sample(spark, monkeypatch):
+    trained, train = [], toxicity.train
+    monkeypatch.setattr(toxicity, "train", lambda texts: trained.extend(texts) or train(texts))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
+    common = spark.range(5000).select(F.concat(F.lit("common text "), "id").alias("text")).orderBy(place).first().text      # surely in the sample
+    rows = [(common, 0)] * 2000 + [(f"text number {k}", k % 2) for k in range(4000)]
+    toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"), language.LanguageFilters([], np.zeros((0, 1 << language.SLOT_BITS), np.uint64), np.zeros(0)), sample=300)
+    assert 300 <= len(trained) <= 600 and {y for _, y in trained} == {0, 1}

@@ -12,7 +12,9 @@ language is predicted from the text. A language with fewer than ``LEAST_TOXIC``
 has the threshold of all languages together. Scores are stretched so that every language's threshold lies at ``THRESHOLD`` (0.7).
 
 The network is trained on at most about ``SAMPLE`` labelled texts, chosen by a hash of the text;
-of longer texts it reads the first ``LONGEST`` words in training. Scoring reads whole texts. Texts
+of longer texts it reads the first ``LONGEST`` words in training. Copies of a text reach the driver as
+one row with their number, and the text is trained that many times, or in proportion if copies would
+exceed the sample. Scoring reads whole texts. Texts
 without words, empty or null, get the score of a text in which no filter responds.
 """
 
@@ -194,12 +196,13 @@ def fit_toxicity(labelled: DataFrame, languages: LanguageFilters, text: str = "t
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [own[a:min(b, a + LONGEST)].tobytes() for own, at in word_buckets(batch.column(0)) for a, b in zip(at[:-1], at[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1), batch.column(2)], ["words", "label", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), *batch.columns[1:]], ["words", "label", "place", "copies"])
 
     rows = (
-        known.where(chosen).withColumn("place", F.xxhash64("text"))
-        .mapInArrow(prepare, "words binary, label int, place bigint").orderBy("place", "label").toPandas())
-    texts = [(np.frombuffer(w, np.int32).reshape(-1, 2), int(y)) for w, y in zip(rows["words"], rows["label"])]
+        known.where(chosen).groupBy(F.xxhash64("text").alias("place"), "label").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+        .select("text", "label", "place", "copies").mapInArrow(prepare, "words binary, label int, place bigint, copies bigint").orderBy("place", "label").toPandas())
+    times = np.maximum(1, np.round(rows["copies"] * min(1, sample / max(1, rows["copies"].sum())))).astype(int)
+    texts = [one for w, y, n in zip(rows["words"], rows["label"], times) for one in [(np.frombuffer(w, np.int32).reshape(-1, 2), int(y))] * n]
     model = ToxicityModel(*train(texts), languages, {})
     return model._replace(thresholds=_thresholds(model, known.where(~chosen)))
 
