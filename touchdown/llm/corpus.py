@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables ``documents``, ``pages``, ``benchmark`` and ``labels``.
+"""Corpus jobs over the tables ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings``.
 
 Each job takes ``(spark, data_dir)``, applies one operator to its whole table with production
 settings, and returns a narrow result: ids, counts and digests instead of texts.
@@ -6,10 +6,16 @@ settings, and returns a narrow result: ids, counts and digests instead of texts.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchdown.llm import decontaminate, exact_dedup, html_text, language, license_scan, line_dedup, mixing, pii, shingle_join, toxicity
+from touchdown.llm import (
+    decontaminate, exact_dedup, html_text, language, license_scan, line_dedup, mixing, pii, shingle_join, token_files, toxicity, vector_codes, whitening,
+)
+from touchdown.session import require_checkpoint_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,3 +98,33 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each web page."""
     return html_text.extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened components of each embedding vector: one row per vector and component.
+
+    ``deviation`` is null where it exceeds a 64-bit integer.
+    """
+    out, model = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    explained = F.array(*[F.lit(float(v)) for v in model.explained] if model else []).cast("array<double>")
+    return out.select(F.col("id").alias("vec_id"), F.expr("try_cast(deviation as bigint)").alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def vector_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short code and error of each embedding vector, with a digest of the codebooks."""
+    coded, books = vector_codes.compress(_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.lit(",".join(map(str, books.ravel().tolist()))), 256)
+    return vector_codes.error_by_label(coded).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, number and checksum of each document's token ids, as read back from the token files.
+
+    The vocabulary file is taken from the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = f"{require_checkpoint_dir(spark).rstrip('/')}/tokens/{uuid.uuid4().hex}"
+    token_files.write_tokens(_table(spark, data_dir, "documents"), path, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return token_files.read_tokens(spark, path).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
