@@ -159,6 +159,18 @@ def test_token_files_round_trip(spark, scratch_dir, vocabulary, monkeypatch):
     assert token_files.read_tokens(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_words_have_the_ids_of_their_text(vocabulary, monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN", 3000)
+    coder = Tokenizer.from_file(vocabulary)
+    own, rng = token_files.WordEncoder(coder), np.random.default_rng(3)
+    signs = list("aé 'stIl ,.\n\t\r\v\f\x1c\x85\xa0\u3000\u200b\u0301\u0327İΣ漢7½🙂<|>") + ["<|endoftext|>", "don't "]
+    for _ in range(400):
+        text = "".join(rng.choice(signs, rng.integers(0, 60)))
+        assert own.encode(text).tolist() == coder.encode(text, add_special_tokens=False).ids
+    with pytest.raises(ValueError):
+        token_files.WordEncoder(Tokenizer.from_file(vocabulary.replace("word_bpe_49k", "byte_bpe_50k")))
+
+
 def test_token_job_checks_sums_of_ids(spark, scratch_dir, vocabulary):
     spark.createDataFrame([(5, "Hello, world"), (2, None)], "doc_id bigint, text string").write.parquet(f"{scratch_dir}/documents.parquet")
     ids = Tokenizer.from_file(vocabulary).encode("Hello, world", add_special_tokens=False).ids + [1]

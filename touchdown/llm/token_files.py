@@ -21,6 +21,7 @@ become visible. Each file, all integers little-endian:
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -33,8 +34,10 @@ BLOCK = 512
 END = 1
 # A file is closed once it holds this many tokens; a single longer document still gets one file.
 FILE_TOKENS = 1 << 24
-# Characters handed to the tokenizer at once. Longer texts are cut, always at white space.
+# Longer texts are encoded in pieces of about this many characters, always cut at white space.
 PIECE = 1 << 17
+# Characters of encoded words that a task keeps, each word counted with 64 more for its ids.
+KNOWN = 1 << 25
 
 _ONES = np.array([bin(k).count("1") for k in range(256)], np.uint8)
 
@@ -134,16 +137,43 @@ def _pieces(text: str) -> Iterator[str]:
     yield text[at:]
 
 
+class WordEncoder:
+    """Encodes texts word by word and remembers the ids of words it has met.
+
+    This is exact for tokenizers that drop white space, as their ids never depend on what stands beyond
+    it; for any other the constructor raises.
+    """
+
+    def __init__(self, tokenizer):
+        self._encode = tokenizer.encode_batch_fast
+        first, second, both = (e.ids for e in self._encode(["Two", "words,", "  Two\n words, "], add_special_tokens=False))
+        if first + second != both:
+            raise ValueError("the tokenizer does not drop white space")
+        self._known, self._room = {"": b""}, KNOWN
+
+    def encode(self, text: str) -> np.ndarray:
+        for blank in "\t\n\v\f\r":
+            text = text.replace(blank, " ")
+        words = text.split(" ")
+        new = [w for w in set(words) if w not in self._known]
+        if new:
+            self._room -= sum(map(len, new)) + 64 * len(new)
+            if self._room < 0:
+                self._known, self._room, new = {"": b""}, KNOWN, list(set(words) - {""})
+            self._known.update(zip(new, (array("I", e.ids).tobytes() for e in self._encode(new, add_special_tokens=False))))
+        return np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.uint32)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, id: str = "doc_id", text: str = "text", end: int = END) -> None:
     """Encode every text with the tokenizer file ``tokenizer`` and write the ids below ``path``.
 
     ``path`` must not exist yet. Each document's ids are followed by ``end``; a null or empty text has
     only that. Repeated rows are written as often as they occur. The file is read where this is
-    called and sent to the executors. It must describe a tokenizer that drops white space, since long
-    texts are cut there.
+    called and sent to the executors. It must describe a tokenizer that drops white space; see
+    :class:`WordEncoder`.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": file.read()})
 
     def files(batches):
         import os
@@ -163,9 +193,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id: str = "doc_id",
             return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["content"])
 
         for batch in batches:
-            coder = coder or Tokenizer.from_str(vocabulary.value)
+            if coder is None:       # the value outlives the task in its Python process, and so do the words met there
+                coder = shared.value.get("coder") or WordEncoder(Tokenizer.from_str(shared.value["vocabulary"]))
+                shared.value["coder"] = coder
             for name, whole in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = [np.array(coder.encode(piece, add_special_tokens=False).ids, np.uint32) for piece in _pieces(whole.as_py() or "")]
+                own = [coder.encode(piece) for piece in _pieces(whole.as_py() or "")]
                 ids.extend([*own, np.array([end], np.uint32)])
                 names.append(name)
                 starts.append(starts[-1] + sum(map(len, own)) + 1)
