@@ -54,3 +54,15 @@ def test_only_the_first_link_is_dropped_from_headers():
 def test_unknown_marked_sections_keep_the_page(spark):
     pages = spark.createDataFrame([(1, "<title>A</title><![foo[ x]>")], "page_id bigint, html string")
     assert [tuple(r) for r in page_titles(pages).collect()] == [(1, "A")]
+
+
+@pytest.mark.parametrize("page, tables", [
+    # made-up pages: a table for one old browser only, and an ordinary comment further down
+    ("<table class=a></table><!--[if IE]><table class=old></table><![endif]--><table class=b></table>", ["a", "b"]),
+    ("<!--[if IE]>x<![endif]--><table class=a></table><!-- note --><table class=b></table>", ["a", "b"]),
+    ("<![if !IE]><table class=a></table><![endif]><table class=b></table>", ["a", "b"]),
+    ("<table class=a></table><![CDATA[ <table class=no></table> ]]><table class=b></table>", ["a", "b"]),
+    ("<table class=a></table><![open <table class=no", ["a"]),
+])
+def test_tables_around_conditional_comments(page, tables):
+    assert [cls for _, cls, _ in parse_page(page).tables] == tables

@@ -66,3 +66,8 @@ def marker_color(label: Column | str) -> Column:
     """``green`` for a landed booster (label 1), ``red`` for anything else."""
     c = _col(label)
     return F.when(c == 1, F.lit("green")).otherwise(F.lit("red"))
+
+
+def round_metric(value: Column | str, places: int = 5) -> Column:
+    """Rounded to ``places`` decimals, halves to the even digit, as reports of accuracy show them."""
+    return F.bround(value, places)

@@ -15,6 +15,7 @@ shrunk towards zero, so the result approaches the hinge optimum.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,11 +37,13 @@ STEP_LENGTHS = tuple(0.4 ** k for k in range(36))
 
 @dataclass(frozen=True)
 class LinearSpec:
-    """One model to fit: its id, C, and the fold left out (-1 trains on every row)."""
+    """One model to fit: its id, C, the fold left out (-1 trains on every row), and which of
+    the fit's feature maps it works on."""
 
     model_id: int
     C: float
     held_out_fold: int
+    view: int = 0
 
 
 def _dot(w: Column, x: Column, d: int) -> Column:
@@ -78,8 +81,8 @@ def _loss_terms(t: np.ndarray, loss: str, h: float) -> tuple[np.ndarray, np.ndar
             np.where(bent, -gap / h, -(gap > 0).astype(float)), bent / h)
 
 
-def _sums(rows: DataFrame, specs: list[LinearSpec], measure) -> dict[int, np.ndarray]:
-    """Per model, the sum over its training rows of ``measure(spec, x, y)``: one Spark job.
+def _sums(rows: DataFrame, specs: list[LinearSpec], measure, views=(np.asarray,), held_out: bool = False) -> dict[int, np.ndarray]:
+    """Per model, the sum over its training rows (or those held out) of ``measure(spec, x, y)``: one Spark job.
 
     Each task adds up its rows with numpy and sends one short array per model; these are
     added by model, and only the totals reach the driver.
@@ -94,11 +97,11 @@ def _sums(rows: DataFrame, specs: list[LinearSpec], measure) -> dict[int, np.nda
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             if batch.num_rows:
-                x = np.stack(batch.column(0).to_numpy(zero_copy_only=False))
-                x = np.hstack([x, np.ones((len(x), 1))])
+                raw = np.stack(batch.column(0).to_numpy(zero_copy_only=False))
+                seen = {v: np.hstack([views[v](raw), np.ones((len(raw), 1))]) for v in {s.view for s in specs}}
                 y, fold = 2.0 * batch.column(1).to_numpy() - 1, batch.column(2).to_numpy()
                 for s in specs:
-                    kept = fold != s.held_out_fold
+                    x, kept = seen[s.view], (fold == s.held_out_fold) == held_out
                     totals[s.model_id] = totals.get(s.model_id, 0) + measure(s, x[kept], y[kept])
         yield packed(totals)
 
@@ -126,19 +129,23 @@ def fit_linear_models(
     n_features: int | None = None,
     max_iter: int = 200,
     tol: float = 1e-14,
+    views: Sequence[Callable[[np.ndarray], np.ndarray]] = (np.asarray,),
+    smoothing: Sequence[float] = HINGE_SMOOTHING,
+    start: dict[int, np.ndarray] | None = None,
 ) -> dict[int, np.ndarray]:
     """Weights (features then intercept) of every model in ``specs``.
 
     ``rows`` holds a feature array ``x``, a 0/1 label ``y`` and the row's ``fold``. Each
     iteration takes one pass for the Newton steps of all models and one that tries a range of
     step lengths. A model is done when its step promises an improvement below ``tol`` times its
-    objective; the fit raises if any is not after ``max_iter`` iterations.
+    objective; the fit raises if any is not after ``max_iter`` iterations. ``views`` are maps from
+    the feature matrix to that of a model, and ``start`` has weights to begin with.
     """
     rows = materialize(rows.select(x, F.col(y).cast("int"), F.col(fold).cast("int")))
     d = n_features if n_features is not None else len(rows.first()[0])
-    weights = {s.model_id: np.zeros(d + 1) for s in specs}
-    ridge = np.append(np.ones(d), 1e-10)
-    for h in (0.0,) if loss == "logistic" else HINGE_SMOOTHING:
+    widths = [views[v](np.zeros((1, d))).shape[1] for v in range(len(views))]
+    weights = {s.model_id: np.zeros(widths[s.view] + 1) for s in specs} | (start or {})
+    for h in (0.0,) if loss == "logistic" else smoothing:
         active = list(specs)
         for _ in range(max_iter):
             def newton_terms(s: LinearSpec, a: np.ndarray, sign: np.ndarray) -> np.ndarray:
@@ -146,10 +153,10 @@ def fit_linear_models(
                 return s.C * np.concatenate([[value.sum()], a.T @ (first * sign), ((a * second[:, None]).T @ a).ravel()])
 
             steps, objectives, going = {}, {}, []
-            for model, total in _sums(rows, active, newton_terms).items():
+            for model, total in _sums(rows, active, newton_terms, views).items():
                 w = weights[model]
-                slope = total[1:d + 2] + np.append(w[:-1], 0.0)
-                curve = total[d + 2:].reshape(d + 1, d + 1) + np.diag(ridge)
+                slope = total[1:len(w) + 1] + np.append(w[:-1], 0.0)
+                curve = total[len(w) + 1:].reshape(len(w), len(w)) + np.diag(np.append(np.ones(len(w) - 1), 1e-10))
                 steps[model] = -np.linalg.lstsq(curve, slope, rcond=None)[0]
                 objectives[model] = _objective(total[0], w)
                 if -slope @ steps[model] > tol * (1 + abs(objectives[model])):
@@ -162,7 +169,7 @@ def fit_linear_models(
                 now, change = sign * (a @ weights[s.model_id]), sign * (a @ steps[s.model_id])
                 return s.C * np.array([_loss_terms(now + length * change, loss, h)[0].sum() for length in STEP_LENGTHS])
 
-            for model, totals in _sums(rows, active, losses).items():
+            for model, totals in _sums(rows, active, losses, views).items():
                 tried = [_objective(t, weights[model] + length * steps[model]) for t, length in zip(totals, STEP_LENGTHS)]
                 best = int(np.argmin(tried))
                 if tried[best] >= objectives[model]:
@@ -176,6 +183,41 @@ def fit_linear_models(
     return weights
 
 
+def held_out_accuracy(rows: DataFrame, specs: list[LinearSpec], weights: dict[int, np.ndarray], views: Sequence[Callable]) -> dict[int, float]:
+    """Share of held-out rows (columns as for the fit: features, label, fold) that each model labels correctly."""
+    def hits(s: LinearSpec, a: np.ndarray, sign: np.ndarray) -> np.ndarray:
+        return np.array([((a @ weights[s.model_id] > 0) == (sign > 0)).sum(), len(a)], float)
+
+    return {m: right / max(n, 1) for m, (right, n) in _sums(rows, specs, hits, views, held_out=True).items()}
+
+
+def loss_and_bound(rows: DataFrame, spec: LinearSpec, w: np.ndarray, loss: str, h: float = HINGE_SMOOTHING[-1]) -> tuple[float, float]:
+    """The exact objective at ``w`` and a lower bound that no weights can go below.
+
+    The bound is the dual objective. Each row's multiplier is C times the slope of its loss (for the hinge, smoothed
+    by ``h`` as in the fit), scaled down in one class so that both classes weigh the same, as
+    the free intercept demands.
+    """
+    def multipliers(a: np.ndarray, sign: np.ndarray) -> np.ndarray:
+        return -_loss_terms(sign * (a @ w), loss, h)[1]
+
+    def weighed(s: LinearSpec, a: np.ndarray, sign: np.ndarray) -> np.ndarray:
+        m, t = multipliers(a, sign), sign * (a @ w)
+        return np.array([(np.logaddexp(0, -t) if loss == "logistic" else np.maximum(0, 1 - t)).sum(), m[sign > 0].sum(), m[sign < 0].sum()])
+
+    total, positive, negative = _sums(rows, [spec], weighed)[spec.model_id]
+    even = min(positive, negative)
+
+    def dual(s: LinearSpec, a: np.ndarray, sign: np.ndarray) -> np.ndarray:
+        m = multipliers(a, sign) * even / np.where(sign > 0, max(positive, 1e-300), max(negative, 1e-300))
+        p = np.clip(m, 1e-300, 1)
+        gain = -p * np.log(p) - (1 - p) * np.log1p(-np.minimum(p, 1 - 1e-16)) if loss == "logistic" else m
+        return np.append(gain.sum(), (m * sign) @ a[:, :-1])
+
+    gain, *pull = _sums(rows, [spec], dual)[spec.model_id]
+    return float(_objective(spec.C * total, w)), float(spec.C * gain) - 0.5 * spec.C ** 2 * float(np.dot(pull, pull))
+
+
 def fold_accuracy(
     rows: DataFrame, specs: list[LinearSpec], weights: dict[int, np.ndarray], x: str = "x", y: str = "class", fold: str = "fold"
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import (
     DoubleType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
-from touchdown.functions import marker_color
+from touchdown.functions import marker_color, nan_to_null
 from touchdown.operators.grouping import first_known, point_clusters, rate_by
 from touchdown.session import require_checkpoint_dir
 from touchdown.sources.csv import read_csv, write_csv
@@ -96,3 +96,19 @@ def site_csv_load(spark: SparkSession, root: str) -> DataFrame:
     s = read_table(spark, root, "site_launches").select(*SITE_LAUNCHES_SCHEMA.fieldNames())
     write_csv(s, path)
     return read_csv(spark, path, SITE_LAUNCHES_SCHEMA)
+
+
+def landing_dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Launches, landings and mean payload mass by site, orbit and year, with all subtotals.
+
+    A null site, orbit or year means all of them. The rows are counted once by all three columns; the
+    subtotals add up those counts.
+    """
+    by = ("launch_site", "orbit", "launch_year")
+    s = read_table(spark, root, "site_launches").select(
+        "launch_site", "orbit", F.substring("date", 1, 4).alias("launch_year"), "class", nan_to_null("payload_mass_kg").alias("mass"))
+    counts = s.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("launches"), F.count_if(F.col("class") == 1).alias("landed"), F.sum("mass").alias("mass"), F.count("mass").alias("weighed"))
+    total = counts.cube(*by).agg(*[F.sum(c).alias(c) for c in ("launches", "landed", "mass", "weighed")])
+    return total.select(*by, "launches", "landed", (F.col("landed") / F.col("launches")).alias("landing_rate"),
+                        F.try_divide("mass", "weighed").alias("mean_payload_mass_kg"))

@@ -39,3 +39,10 @@ SELECT flight_number, date, time_utc, booster_version, launch_site, payload,
        payload_mass_kg, orbit, customer, landing_outcome, class, lat, long
 FROM site_launches
 """
+
+LANDING_DASHBOARD_SUMMARY_SQL = """
+SELECT launch_site, orbit, substr(date, 1, 4) AS launch_year, count(*) AS launches, count(*) FILTER (WHERE class = 1) AS landed,
+       count(*) FILTER (WHERE class = 1) / count(*) AS landing_rate,
+       avg(payload_mass_kg) FILTER (WHERE NOT isnan(payload_mass_kg)) AS mean_payload_mass_kg
+FROM site_launches GROUP BY CUBE (launch_site, orbit, substr(date, 1, 4))
+"""
