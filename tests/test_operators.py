@@ -1,13 +1,14 @@
 """Operators against brute force on small made-up inputs: spatial joins at the poles
-and across longitude +-180, and bucketed numbering with repeated first keys."""
+and across longitude +-180, and numbering by ranges with repeated first keys."""
 
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from touchdown.operators.numbering import quantile_bucket, with_row_number
+from touchdown.operators.numbering import with_row_number
 from touchdown.operators.spatial import nearest_by_kind, within_distance
 
 
@@ -59,16 +60,33 @@ def test_nearest_by_kind_equals_brute_force(spark):
         assert got[key][0] == b and abs(got[key][1] - d) < 1e-9
 
 
-def test_bucketed_numbering_equals_window(spark):
-    rows = [(i, i // 7, (i * 37) % 5) for i in range(500)]
-    df = spark.createDataFrame(rows, "id bigint, k bigint, g int")
-    out = with_row_number(df, [F.col("k"), F.col("id")], quantile_bucket(df, "k", 16), "seq", partition_by=["g"])
-    want = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("k", "id")))
+@pytest.mark.parametrize("groups", [[], ["g"], ["g", "h"]])
+def test_numbering_by_ranges_equals_window(spark, groups):
+    rows = [(i, i // 7 if i % 11 else None, (i * 37) % 5 or None, f"{i % 3}") for i in range(500)]
+    df = spark.createDataFrame(rows, "id bigint, k bigint, g int, h string").repartition(6)
+    out = with_row_number(df, ["k", "id"], "seq", partition_by=groups)
+    assert out.columns == [*df.columns, "seq"]
+    want = df.withColumn("seq", F.row_number().over(Window.partitionBy(*groups).orderBy("k", "id")))
     assert sorted(tuple(r) for r in out.select("id", "seq").collect()) == sorted(
         tuple(r) for r in want.select("id", "seq").collect()
     )
 
 
+def test_numbering_spreads_over_tasks(spark):
+    """Many ranges, each numbered on its own; no rows give no numbers."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for k, v in zip(before, ("50", "false")):
+            spark.conf.set(k, v)
+        out = with_row_number(spark.range(3000).repartition(4), [F.col("id").desc()])
+        assert len(out.inputFiles()) >= 40
+        assert all(r.seq == 3000 - r.id for r in out.collect())
+        assert with_row_number(spark.range(0), ["id"]).count() == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_lookup_shuffle_path_equals_broadcast_path(spark):
     from touchdown.operators.lookup import lookup
 

@@ -13,8 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchdown.operators.numbering import hex_prefix_bucket, quantile_bucket, with_row_number
-from touchdown.session import materialize
+from touchdown.operators.numbering import with_row_number
 
 # The 18 feature columns of the landing model, in model order.
 FEATURES = (
@@ -52,15 +51,10 @@ def split_hash(key: str = KEY, seed: str = SPLIT_SEED) -> Column:
 def with_split(rows: DataFrame, key: str = KEY, test_share: float = TEST_SHARE, seed: str = SPLIT_SEED) -> DataFrame:
     """Add ``split``: the first ceil(share * n) rows in hash order are ``test``.
 
-    The share is exact, not sampled. Rows are numbered by hash-prefix
-    buckets (the hash sorts like its prefix), so no single task sees them all.
+    The share is exact, not sampled, and no single task sees all rows.
     """
-    rows = materialize(rows)
-    n = rows.count()
-    n_test = math.ceil(Fraction(str(test_share)) * n)
-    h = split_hash(key, seed)
-    keyed = rows.withColumn("_h", h)
-    numbered = with_row_number(keyed, [F.col("_h"), F.col(key)], hex_prefix_bucket(F.col("_h")), "_pos")
+    numbered = with_row_number(rows.withColumn("_h", split_hash(key, seed)), ["_h", key], "_pos")
+    n_test = math.ceil(Fraction(str(test_share)) * numbered.count())
     return numbered.withColumn(
         "split", F.when(F.col("_pos") <= n_test, F.lit("test")).otherwise(F.lit("train"))
     ).drop("_h", "_pos")
@@ -68,8 +62,7 @@ def with_split(rows: DataFrame, key: str = KEY, test_share: float = TEST_SHARE,
 
 def with_folds(train: DataFrame, key: str = KEY, label: str = LABEL, k: int = N_FOLDS) -> DataFrame:
     """Add ``fold``: within each class, rows in key order get ordinal i and fold (i-1) mod k."""
-    bucket = quantile_bucket(train, key)
-    numbered = with_row_number(train, [F.col(key)], bucket, "_ord", partition_by=[label])
+    numbered = with_row_number(train, [key], "_ord", partition_by=[label])
     return numbered.withColumn("fold", ((F.col("_ord") - 1) % k).cast("int")).drop("_ord")
 
 

@@ -1,99 +1,46 @@
 """Gap-free row numbers without funnelling all rows through one task.
 
-A window with no partition sends every row to a single task. Instead the
-order is cut into buckets whose boundaries are fixed before numbering
-(quantiles of a numeric key, or a hash prefix that sorts like the key),
-each bucket is numbered by its own window, and the rows of earlier buckets
-are added as an offset. Bucket boundaries are literals, so every evaluation
-assigns rows to the same buckets.
+A window with no partition sends every row to a single task. Instead Spark sorts the rows by
+ranges, as many as the shuffle has partitions, and writes them once with their place in their range.
+The rows of earlier ranges are then added as an offset.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchdown.session import materialize
 
-DEFAULT_BUCKETS = 64
+# ``monotonically_increasing_id`` keeps the row's place in its task in this many low bits.
+_PLACE_BITS = 33
 
 
-def _cols(cs: Sequence[Column | str]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cs]
+def with_row_number(df: DataFrame, order_by: Sequence[Column | str], out_col: str = "seq", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``out_col`` = 1..n in ``order_by`` order (within ``partition_by`` groups, where null is a group too).
 
-
-def quantile_bucket(
-    df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS, relative_error: float = 0.001
-) -> Column:
-    """Bucket index of numeric ``col``, non-decreasing in its value.
-
-    Boundaries are approximate quantiles (one pass; only ``buckets`` numbers
-    reach the driver). Nulls get the last bucket.
-    """
-    if buckets <= 1:
-        return F.lit(0)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(df.approxQuantile(col, probs, relative_error)))
-    if not bounds:
-        return F.lit(0)
-    value = F.col(col).cast("double")
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    idx = F.size(F.filter(arr, lambda b: b <= value))
-    return F.when(value.isNull(), F.lit(len(bounds) + 1)).otherwise(idx)
-
-
-def hex_prefix_bucket(hex_col: Column | str, digits: int = 3) -> Column:
-    """Bucket from the leading hex digits of lower-case hex text (sorts like the text)."""
-    c = F.col(hex_col) if isinstance(hex_col, str) else hex_col
-    return F.conv(F.substring(c, 1, digits), 16, 10).cast("int")
-
-
-def with_row_number(
-    df: DataFrame,
-    order_by: Sequence[Column | str],
-    bucket: Column,
-    out_col: str = "seq",
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Add ``out_col`` = 1..n in ``order_by`` order (within ``partition_by`` groups).
-
-    ``bucket`` must be non-decreasing in ``order_by``. ``order_by`` should be
-    a total order for repeatable numbers. Bucket counts form a small table
-    (groups x buckets) whose running sums become offsets.
-    """
-    parts = list(partition_by)
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(
-        *parts, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
-    )
-    w = Window.partitionBy(*parts, "_bucket").orderBy(*_cols(order_by))
-    numbered = b.withColumn("_rn", F.row_number().over(w))
-    out = numbered.join(offsets, [*parts, "_bucket"], "inner").withColumn(
-        out_col, (F.col("_offset") + F.col("_rn")).cast("bigint")
-    )
-    return out.drop("_bucket", "_rn", "_offset")
-
-
-def renumber(
-    df: DataFrame,
-    order_col: str,
-    out_col: str = "seq",
-    buckets: int = DEFAULT_BUCKETS,
-    partition_by: Sequence[str] = (),
-    tie_breakers: Sequence[Column | str] = (),
-) -> DataFrame:
-    """Number rows 1..n by numeric ``order_col`` (then ``tie_breakers``).
-
-    The input is computed once up front: the quantiles, the bucket counts and
-    the numbering all read it.
+    ``order_by`` should be a total order for repeatable numbers. One count per range reaches
+    Spark's driver. A group is numbered by as many tasks as its rows fill ranges.
     """
-    df = materialize(df)
-    bucket = quantile_bucket(df, order_col, buckets)
-    order = [F.col(order_col).asc_nulls_last(), *_cols(tie_breakers)]
-    return with_row_number(df, order, bucket, out_col, partition_by)
+    order = [*partition_by, *order_by]
+    placed = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", _PLACE_BITS).cast("int")
+    sizes = dict(map(tuple, placed.groupBy(part).count().collect()))
+    before = list(accumulate((sizes.get(k, 0) for k in range(max(sizes, default=0))), initial=0))
+    place = F.col("_at").bitwiseAND((1 << _PLACE_BITS) - 1)
+    numbered = placed.withColumn(out_col, F.get(F.array(*map(F.lit, before)), part).cast("bigint") + place + 1).drop("_at")
+    if not partition_by:
+        return numbered
+    # Written, so that Spark knows its size and sends the starts of a few large groups to the rows, not the rows to them.
+    starts = materialize(numbered.groupBy(*[F.col(p).alias(f"_{p}") for p in partition_by]).agg((F.min(out_col) - 1).alias("_before")))
+    same = reduce(Column.__and__, [F.col(p).eqNullSafe(F.col(f"_{p}")) for p in partition_by])
+    return numbered.join(starts, same).withColumn(out_col, F.col(out_col) - F.col("_before")).select(*numbered.columns)
+
+
+def renumber(df: DataFrame, order_col: str, out_col: str = "seq", tie_breakers: Sequence[Column | str] = ()) -> DataFrame:
+    """Number rows 1..n by ``order_col`` (nulls last), then ``tie_breakers``."""
+    return with_row_number(df, [F.col(order_col).asc_nulls_last(), *tie_breakers], out_col)

@@ -22,11 +22,10 @@ from touchdown.functions import (
 )
 from touchdown.operators.grouping import rate_by
 from touchdown.operators.lookup import lookup
-from touchdown.operators.numbering import renumber, with_row_number, quantile_bucket
+from touchdown.operators.numbering import renumber, with_row_number
 from touchdown.operators.profile import impute_mean, mean_stats, null_counts
 from touchdown.operators.flatten import flatten_structs
 from touchdown.operators.versions import latest_per_key
-from touchdown.session import materialize
 from touchdown.sources.tables import LAUNCH_DOMAIN_TABLES, read_table
 
 # Launches dated on or before this UTC day enter the landing dataset.
@@ -272,9 +271,8 @@ def booster_landing_rate(spark: SparkSession, root: str) -> DataFrame:
 def core_reuse_history(spark: SparkSession, root: str) -> DataFrame:
     """Every flight of each core in time order, linked to the core's previous flight.
 
-    Flights are numbered per core by time buckets shared across cores, so a
-    core with very many flights is still numbered by many tasks; the link to
-    the previous flight is an equi-join on (core, number - 1).
+    Rows are sorted by ranges of core and time, so a core with very many flights is still
+    numbered by several tasks; the link to the previous flight is an equi-join on (core, number - 1).
     """
     current = current_launch_rows(spark, root, ["id", "flight_number", "date_utc", "cores"])
     flights = (
@@ -286,12 +284,9 @@ def core_reuse_history(spark: SparkSession, root: str) -> DataFrame:
         .select(F.col("c.core").alias("core"), "flight_number", "launch_time")
         .filter(F.col("core").isNotNull())
         .dropDuplicates(["core", "flight_number"])
-        .withColumn("_t", F.unix_micros("launch_time"))
     )
-    flights = materialize(flights)
-    bucket = quantile_bucket(flights, "_t")
     order = [F.col("launch_time").asc_nulls_last(), F.col("flight_number").asc_nulls_last()]
-    seq = with_row_number(flights, order, bucket, "use_seq", partition_by=["core"]).withColumn(
+    seq = with_row_number(flights, order, "use_seq", partition_by=["core"]).withColumn(
         "use_seq", F.col("use_seq").cast("int")
     )
     prev = seq.select(
