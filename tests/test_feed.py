@@ -143,6 +143,9 @@ def test_stream_restart_matches_batch_merge(spark, data_dir, scratch_dir):
     )
     feed_stream.start_feed_stream(spark, os.path.join(src, "*"), **args).awaitTermination()
     first_epochs = feed_stream.complete_epochs(spark, args["state_root"])
+    # A batch writes the launches it mentions, not the table.
+    own = spark.read.parquet(os.path.join(args["state_root"], f"epoch={first_epochs[-1]}"))
+    assert 0 < own.count() <= feed.count() and own.filter("source != 'feed'").count() == 0
     feed.filter(F.col("response_id") > cut).repartition(2).write.parquet(os.path.join(src, "part2"))
     feed_stream.start_feed_stream(spark, os.path.join(src, "*"), **args).awaitTermination()
     assert len(feed_stream.complete_epochs(spark, args["state_root"])) > len(first_epochs)
@@ -151,3 +154,32 @@ def test_stream_restart_matches_batch_merge(spark, data_dir, scratch_dir):
     assert got == want
     quarantined = spark.read.parquet(os.path.join(args["quarantine_root"], "*")).count()
     assert quarantined == feed_jobs.launch_feed_quarantine(spark, root).count()
+
+
+def test_stream_stopped_in_mid_batch_loses_nothing(spark, data_dir, scratch_dir, monkeypatch):
+    """The job dies after a batch's quarantine is written; the next start replays that batch."""
+    from touchdown.sources.tables import read_table
+    from touchdown.streaming import feed_stream
+
+    root = os.path.join(data_dir, "sf0.001")
+    read_table(spark, root, "launch_feed").repartition(3).write.parquet(os.path.join(scratch_dir, "in"))
+    args = dict(
+        launches=read_table(spark, root, "launches"), state_root=os.path.join(scratch_dir, "table"),
+        checkpoint_location=os.path.join(scratch_dir, "progress"), quarantine_root=os.path.join(scratch_dir, "quarantine"), max_files_per_trigger=1)
+    merge, calls = feed_stream.feed_src.feed_versions, []
+
+    def dies_in_the_second_batch(batch):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return merge(batch)
+
+    monkeypatch.setattr(feed_stream.feed_src, "feed_versions", dies_in_the_second_batch)
+    with pytest.raises(Exception, match="stopped"):
+        feed_stream.start_feed_stream(spark, os.path.join(scratch_dir, "in"), **args).awaitTermination()
+    assert feed_stream.complete_epochs(spark, args["state_root"]) == [-1, 0]
+    feed_stream.compact(spark, args["state_root"], new := os.path.join(scratch_dir, "compacted"))
+    feed_stream.start_feed_stream(spark, os.path.join(scratch_dir, "in"), **args | {"state_root": new}).awaitTermination()
+    assert feed_stream.complete_epochs(spark, new) == [-1, 1, 2]
+    want = sorted(repr(tuple(r)) for r in feed_jobs.launch_feed_merge(spark, root).collect())
+    assert sorted(repr(tuple(r)) for r in feed_stream.final_table(spark, new).collect()) == want

@@ -9,9 +9,13 @@ array holds launch objects.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchdown.sources.tables import spread
+
 # JSON type each known launch field must have (null is always allowed).
 LAUNCH_FIELDS = {
     "id": "string",
@@ -36,8 +40,8 @@ CORE_FIELDS = {
     "landing_type": "string",
     "landpad": "string",
 }
-# Variant type names that each Spark type accepts.
-_ACCEPTS = {"string": ("STRING",), "bigint": ("BIGINT",), "int": ("BIGINT",), "boolean": ("BOOLEAN",)}
+# Name of the JSON type that each Spark type is read from, as Spark reports it.
+_JSON_TYPE = {"string": "STRING", "bigint": "BIGINT", "int": "BIGINT", "boolean": "BOOLEAN"}
 
 CORE_TYPE = "struct<" + ",".join(f"{k}:{v}" for k, v in CORE_FIELDS.items()) + ">"
 
@@ -50,31 +54,26 @@ def _type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _present(v: Column) -> Column:
-    """Field present with a non-null value."""
-    return v.isNotNull() & ~F.is_variant_null(v)
-
-
-def _typed(v: Column, spark_type: str) -> Column:
-    """Value of a variant when its JSON type matches ``spark_type``, else null."""
-    return F.when(_type(v).isin(*_ACCEPTS[spark_type]), F.try_variant_get(v, "$", spark_type))
-
-
-def _type_ok(v: Column, spark_type: str) -> Column:
-    fits = F.try_variant_get(v, "$", spark_type).isNotNull()  # an int field may hold a larger number
-    return ~_present(v) | (_type(v).isin(*_ACCEPTS[spark_type]) & fits)
-
-
 def parsed_body(feed: DataFrame) -> Column:
     """The body as a variant; null unless the whole text is one JSON value.
 
-    The JSON parser ignores what follows the first value. Inside brackets and inside an
-    object such a rest breaks the syntax or adds an element. Repeated fields are allowed.
+    The JSON parser ignores what follows the first value, so the body is parsed inside three brackets: a
+    rest then breaks the syntax or adds an element. Only a rest that closes all three itself would pass; where three
+    closing brackets meet in the text, the body must also stand as a field. Repeated fields are allowed.
     """
     feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    in_list = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}")))
-    return F.when((F.size(_array_of(in_list)) == 1) & in_object.isNotNull(), F.try_parse_json("body"))
+
+    def value(wrapped: Column) -> Column:
+        more = [F.try_variant_get(wrapped, path, "variant").isNull() for path in ("$[1]", "$[0][1]", "$[0][0][1]")]
+        as_field = F.when(F.col("body").rlike(r"\]\s*\]\s*\]"), F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}"))).isNotNull()).otherwise(True)
+        return F.when(more[0] & more[1] & more[2] & as_field, F.try_variant_get(wrapped, "$[0][0][0]", "variant"))
+
+    return _once(F.try_parse_json(F.concat(F.lit("[[["), "body", F.lit("]]]"))), value)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _array_of(v: Column) -> Column:
@@ -89,75 +88,76 @@ def _is_object(v: Column) -> Column:
     return _type(v).startswith("OBJECT")
 
 
-def typed_core(e: Column) -> Column:
-    return F.struct(*[_typed(_field(e, k), t).alias(k) for k, t in CORE_FIELDS.items()])
+# The rules for fields are SQL text: one call builds an expression that would take hundreds as columns.
+
+def _value(v: str, spark_type: str) -> str:
+    """The variant ``v`` read as ``spark_type`` when its JSON type is the right one, else null."""
+    return f"CASE WHEN schema_of_variant({v}) = '{_JSON_TYPE[spark_type]}' THEN try_variant_get({v}, '$', '{spark_type}') END"
+
 
+def _fits(v: str, spark_type: str) -> str:
+    """True when ``v`` is absent, null or of the right JSON type."""
+    fits = f"coalesce(schema_of_variant({v}) IN ('{_JSON_TYPE[spark_type]}', 'VOID'), true)"
+    if spark_type == "int":         # its JSON type also holds larger numbers
+        fits += f" AND (coalesce(schema_of_variant({v}) = 'VOID', true) OR try_variant_get({v}, '$', 'int') IS NOT NULL)"
+    return f"({fits})"
 
-def typed_launch(obj: Column) -> dict[str, Column]:
+
+def _of(v: str, name: str) -> str:
+    return f"variant_get({v}, '$.{name}', 'variant')"
+
+
+def typed_launch(obj: str = "obj") -> dict[str, Column]:
     """Known fields of a launch object, each null unless of the right JSON type."""
-    cols = {k: _typed(_field(obj, k), t) for k, t in LAUNCH_FIELDS.items()}
-    payloads = _field(obj, "payloads")
-    cols["payloads"] = F.when(
-        _is_array(payloads), F.transform(_array_of(payloads), lambda e: _typed(e, "string"))
-    )
-    cores = _field(obj, "cores")
-    cols["cores"] = F.when(
-        _is_array(cores),
-        F.transform(_array_of(cores), lambda e: F.when(_is_object(e), typed_core(e))),
+    cols = {k: F.expr(_value(_of(obj, k), t)) for k, t in LAUNCH_FIELDS.items()}
+    cols["payloads"] = F.expr(f"transform(try_variant_get({obj}, '$.payloads', 'array<variant>'), e -> {_value('e', 'string')})")
+    core = ", ".join(f"'{k}', {_value(_of('e', k), t)}" for k, t in CORE_FIELDS.items())
+    cols["cores"] = F.expr(
+        f"transform(try_variant_get({obj}, '$.cores', 'array<variant>'), e -> CASE WHEN startswith(schema_of_variant(e), 'OBJECT') THEN named_struct({core}) END)"
     ).cast(f"array<{CORE_TYPE}>")
     return cols
 
 
-def launch_types_ok(obj: Column) -> Column:
+def launch_types_ok(obj: str = "obj") -> Column:
     """True when every known field present has its JSON type, nested core fields too."""
-    ok = [_type_ok(_field(obj, k), t) for k, t in LAUNCH_FIELDS.items() if k != "id"]
-    payloads = _field(obj, "payloads")
-    ok.append(
-        ~_present(payloads)
-        | (_is_array(payloads) & F.forall(_array_of(payloads), lambda e: _type_ok(e, "string")))
-    )
-    cores = _field(obj, "cores")
+    core = " AND ".join(_fits(_of("e", k), t) for k, t in CORE_FIELDS.items())
+    inner = {"payloads": _fits("e", "string"), "cores": f"(schema_of_variant(e) = 'VOID' OR (startswith(schema_of_variant(e), 'OBJECT') AND {core}))"}
+    lists = [
+        f"(coalesce(schema_of_variant({_of(obj, k)}) = 'VOID', true) OR (startswith(schema_of_variant({_of(obj, k)}), 'ARRAY') "
+        f"AND forall(try_variant_get({obj}, '$.{k}', 'array<variant>'), e -> {rule})))" for k, rule in inner.items()]
+    return F.expr(" AND ".join([*(_fits(_of(obj, k), t) for k, t in LAUNCH_FIELDS.items() if k != "id"), *lists]))
+
+
+def responses(feed: DataFrame) -> DataFrame:
+    """One row per launch object, and one per response that has none because it was rejected.
 
-    def core_ok(e):
-        fields = [_type_ok(_field(e, k), t) for k, t in CORE_FIELDS.items()]
-        inner = fields[0]
-        for f in fields[1:]:
-            inner = inner & f
-        return ~_present(e) | (_is_object(e) & inner)
+    Columns: ``response_id, received_at, doc_idx, obj`` (the object as a variant) and ``reason`` (null for
+    objects). A single object has ``doc_idx`` 0; a page's objects count from 0 in its ``docs`` array. The feed is
+    read and each body parsed once.
+    """
+    def entries(v: Column) -> Column:
+        docs = _field(v, "docs")
+        is_page = F.coalesce(_is_object(v) & _is_array(docs), F.lit(False))
+        objects = F.when(is_page, F.coalesce(_array_of(docs), F.array())).otherwise(F.array(v))
+        reason = F.when(F.col("status_code") == 200, "malformed").otherwise("status")
+        return F.when(v.isNull(), F.array(F.struct(v.alias("obj"), reason.alias("reason")))).otherwise(
+            F.transform(objects, lambda o: F.struct(o.alias("obj"), F.lit(None).cast("string").alias("reason"))))
 
-    ok.append(~_present(cores) | (_is_array(cores) & F.forall(_array_of(cores), core_ok)))
-    out = ok[0]
-    for c in ok[1:]:
-        out = out & c
-    return out
+    body = F.when(F.col("status_code") == 200, parsed_body(feed))
+    rows = spread(feed.select("response_id", "received_at", "status_code", "body").filter(F.col("status_code").isNotNull()))
+    found = rows.select("response_id", "received_at", F.posexplode(_once(body, entries)).alias("doc_idx", "found"))
+    return found.select("response_id", "received_at", F.when(F.col("found.reason").isNull(), F.col("doc_idx")).cast("int").alias("doc_idx"), "found.obj", "found.reason")
 
 
 def feed_objects(feed: DataFrame) -> DataFrame:
-    """Every launch object of every 200 response whose body parses as JSON.
+    """Every launch object of every 200 response whose body parses as JSON, as in :func:`responses`."""
+    return responses(feed).filter(F.col("reason").isNull()).drop("reason")
 
-    Columns: ``response_id, received_at, doc_idx, obj`` (the object as a
-    variant). A single object has ``doc_idx`` 0; a page's objects count
-    from 0 in its ``docs`` array.
-    """
-    parsed = feed.filter(F.col("status_code") == 200).select(
-        "response_id", "received_at", parsed_body(feed).alias("v")
-    ).filter(F.col("v").isNotNull())
-    docs = _field(F.col("v"), "docs")
-    is_page = F.coalesce(_is_object(F.col("v")) & _is_array(docs), F.lit(False))
-    objs = F.when(is_page, F.coalesce(_array_of(docs), F.array())).otherwise(F.array(F.col("v")))
-    return parsed.select(
-        "response_id", "received_at", F.posexplode(objs).alias("doc_idx", "obj")
-    ).withColumn("doc_idx", F.col("doc_idx").cast("int"))
-
-
-def objects_with_checks(feed: DataFrame) -> DataFrame:
-    """Feed objects with ``id_ok`` (id is a string) and ``types_ok`` flags."""
-    o = feed_objects(feed)
-    obj = F.col("obj")
-    id_ok = _is_object(obj) & (_type(_field(obj, "id")) == F.lit("STRING"))
-    return o.withColumn("id_ok", F.coalesce(id_ok, F.lit(False))).withColumn(
-        "types_ok", F.coalesce(launch_types_ok(obj), F.lit(False))
-    )
+
+def rejection(obj: str = "obj") -> Column:
+    """Why a launch object is rejected, null if it is not: its id is no string, or a known field has the wrong JSON type."""
+    id_ok = F.expr(f"startswith(schema_of_variant({obj}), 'OBJECT') AND schema_of_variant({_of(obj, 'id')}) = 'STRING'")
+    return F.when(~F.coalesce(id_ok, F.lit(False)), "missing_id").when(~F.coalesce(launch_types_ok(obj), F.lit(False)), "bad_type")
 
 
 PARSE_COLUMNS = (
@@ -169,7 +169,7 @@ PARSE_COLUMNS = (
 def parse_feed(feed: DataFrame) -> DataFrame:
     """One typed launch row per feed object; wrong-typed or absent fields are null."""
     o = feed_objects(feed)
-    cols = typed_launch(F.col("obj"))
+    cols = typed_launch()
     return o.select(
         "response_id", "doc_idx", "received_at", *[cols[k].alias(k) for k in PARSE_COLUMNS[3:]]
     )
@@ -182,18 +182,9 @@ def quarantine(feed: DataFrame) -> DataFrame:
     empty or not JSON. ``missing_id``: an object without a string id.
     ``bad_type``: an object with a known field of the wrong JSON type.
     """
-    status = feed.filter(F.col("status_code") != 200).select(
-        "response_id", F.lit(None).cast("int").alias("doc_idx"), F.lit("status").alias("reason")
-    )
-    malformed = feed.filter(
-        (F.col("status_code") == 200) & parsed_body(feed).isNull()
-    ).select("response_id", F.lit(None).cast("int").alias("doc_idx"), F.lit("malformed").alias("reason"))
-    checked = objects_with_checks(feed)
-    bad = checked.filter(~F.col("id_ok") | ~F.col("types_ok")).select(
-        "response_id", "doc_idx",
-        F.when(~F.col("id_ok"), F.lit("missing_id")).otherwise(F.lit("bad_type")).alias("reason"),
-    )
-    return status.unionByName(malformed).unionByName(bad)
+    # Exploding a list of no or one reason keeps Spark from working it out once to filter and once to return it.
+    reason = _once(F.coalesce("reason", rejection()), lambda r: F.when(r.isNotNull(), F.array(r)))
+    return responses(feed).select("response_id", "doc_idx", F.explode(reason).alias("reason"))
 
 
 VERSION_COLUMNS = (
@@ -204,8 +195,8 @@ VERSION_COLUMNS = (
 
 def feed_versions(feed: DataFrame) -> DataFrame:
     """Valid feed objects as launch versions (``source`` = ``feed``)."""
-    checked = objects_with_checks(feed).filter(F.col("id_ok") & F.col("types_ok"))
-    cols = typed_launch(F.col("obj"))
+    checked = feed_objects(feed).filter(rejection().isNull())
+    cols = typed_launch()
     return checked.select(
         *[cols[k].alias(k) for k in VERSION_COLUMNS],
         F.col("received_at").alias("version_at"),

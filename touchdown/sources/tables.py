@@ -33,3 +33,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a Parquet table at ``path``."""
     df.write.mode(mode).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give slow work on each row at least as many tasks as the cluster has cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -1,13 +1,15 @@
 """Apply the response feed to the launch table as a restartable stream.
 
-Each micro-batch is merged into the launch table with the same rule as the
-batch merge (newest version wins; ties go to feed over snapshot, then the
-larger response id, then the larger position in a page). The table is kept
-as one folder per batch epoch, ``<state>/epoch=<n>``; batch ``n`` always
-starts from the newest complete epoch below ``n``. If the stream stops
-mid-batch and restarts, Spark replays that epoch from its checkpoint and
-the rewrite yields the same folder, so no row is lost or applied twice.
+The state is keyed by launch. Each micro-batch is reduced to the newest valid version of every launch it
+mentions and written as one folder, ``<state>/epoch=<n>``; other launches are not touched, so the work
+of a batch follows the batch, not the table. The launch table is the newest version of each launch over all
+complete epochs, by the same rule as the batch merge (ties go to feed over snapshot, then the larger
+response id, then the larger position in a page). If the stream stops in mid-batch and restarts, Spark
+replays that epoch from its checkpoint and rewrites the same folder, so no row is lost or applied twice.
 Rejected responses of a batch go to ``<quarantine>/epoch=<n>``.
+
+Reading the table costs more with every epoch. :func:`compact` folds them into the seed of a new state
+folder, with which the stream can be started again.
 """
 
 from __future__ import annotations
@@ -53,12 +55,12 @@ def _epoch_path(root: str, n: int) -> str:
     return f"{root.rstrip('/')}/epoch={n}"
 
 
-def read_state(spark: SparkSession, state_root: str, before: int | None = None) -> DataFrame | None:
-    """The launch table of the newest complete epoch (below ``before`` if given)."""
-    epochs = [e for e in complete_epochs(spark, state_root) if before is None or e < before]
+def read_state(spark: SparkSession, state_root: str) -> DataFrame | None:
+    """The launch table over all complete epochs, with the columns that order versions."""
+    epochs = complete_epochs(spark, state_root)
     if not epochs:
         return None
-    return spark.read.parquet(_epoch_path(state_root, epochs[-1]))
+    return feed_src.newest_versions(spark.read.parquet(*[_epoch_path(state_root, n) for n in epochs]))
 
 
 def seed_state(spark: SparkSession, state_root: str, launches: DataFrame) -> None:
@@ -69,18 +71,23 @@ def seed_state(spark: SparkSession, state_root: str, launches: DataFrame) -> Non
     seed.write.mode("overwrite").parquet(_epoch_path(state_root, SEED_EPOCH))
 
 
+def compact(spark: SparkSession, state_root: str, new_root: str) -> None:
+    """Write the current table as the seed of a state in ``new_root``, which must hold none.
+
+    Start the stream again with ``new_root`` and the old checkpoint location. The old state stays.
+    """
+    if complete_epochs(spark, new_root):
+        raise ValueError(f"{new_root} already holds a launch table")
+    read_state(spark, state_root).write.mode("overwrite").parquet(_epoch_path(new_root, SEED_EPOCH))
+
+
 def _apply_batch(state_root: str, quarantine_root: str | None):
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
             if quarantine_root:
                 feed_src.quarantine(batch).write.mode("overwrite").parquet(_epoch_path(quarantine_root, epoch_id))
-            current = read_state(spark, state_root, before=epoch_id)
-            cols = [*feed_src.VERSION_COLUMNS, "version_at", "source", "response_id", "doc_idx"]
-            versions = current.select(*cols).unionByName(feed_src.feed_versions(batch))
-            merged = feed_src.newest_versions(versions)
-            merged.write.mode("overwrite").parquet(_epoch_path(state_root, epoch_id))
+            feed_src.newest_versions(feed_src.feed_versions(batch)).write.mode("overwrite").parquet(_epoch_path(state_root, epoch_id))
         finally:
             batch.unpersist()
 
@@ -112,7 +119,7 @@ def start_feed_stream(
 
 
 def final_table(spark: SparkSession, state_root: str) -> DataFrame:
-    """The launch table as of the newest complete epoch."""
+    """The launch table after all complete epochs."""
     state = read_state(spark, state_root)
     if state is None:
         raise RuntimeError(f"no launch table under {state_root}")
