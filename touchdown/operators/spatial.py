@@ -8,9 +8,9 @@ one side's cell with the 27 cells around each point of the other side,
 followed by the exact haversine filter. Poles and the +-180 meridian need
 no special case.
 
-Nearest-point search runs the same join at coarser and coarser cells for
-the queries not yet settled: a query is settled once its best candidate is
-within the distance the searched cells are sure to cover.
+Nearest-point search looks up in a table of occupied cells how coarse cells must be for a
+query to have a point in its own or an adjacent one. Cells four times as wide are then sure to
+hold the nearest point, so each query joins the points once, at its own width.
 """
 
 from __future__ import annotations
@@ -34,11 +34,6 @@ def chord_for_km(km: float, radius_km: float = EARTH_RADIUS_KM) -> float:
     return 2.0 * math.sin(min(km / (2.0 * radius_km), math.pi / 2))
 
 
-def km_for_chord(chord: float, radius_km: float = EARTH_RADIUS_KM) -> float:
-    """Great-circle distance for a straight-line distance on the unit sphere."""
-    return 2.0 * radius_km * math.asin(min(1.0, chord / 2.0))
-
-
 def with_unit_vector(df: DataFrame, lat: str, lon: str) -> DataFrame:
     la, lo = F.radians(F.col(lat)), F.radians(F.col(lon))
     return df.withColumns(
@@ -120,63 +115,44 @@ def nearest_by_kind(
     """For each query and kind, the nearest point of that kind (ties to the smaller key).
 
     Returns ``query_key, kind_col, point_key, distance_col`` for every
-    (query, kind) where the kind has at least one point. The search starts
-    with cells sized for ``start_km`` and doubles the cell side for the
-    queries still unsettled, so most work is local and only isolated queries
-    look far. After at most about log2(2 / side) rounds the cells span the
-    whole sphere and every remaining query settles.
+    (query, kind) where the kind has at least one point. The finest cells are sized for
+    ``start_km``; every further level doubles their side until one cell spans the sphere.
+    Only the levels in use, about ten at most, reach Spark's driver.
     """
-    q = queries.filter(F.col(q_lat).isNotNull() & F.col(q_lon).isNotNull()).select(
-        query_key, q_lat, q_lon
-    )
-    p = points.filter(F.col(p_lat).isNotNull() & F.col(p_lon).isNotNull()).select(
-        point_key, kind_col, p_lat, p_lon
-    )
-    p = with_unit_vector(p, p_lat, p_lon)
-    kinds = [r[0] for r in p.select(kind_col).distinct().collect()]
-    if not kinds:
-        return _empty_nearest(queries, points, query_key, point_key, kind_col, distance_col)
-    pending = q.withColumn(kind_col, F.explode(F.array(*[F.lit(k) for k in kinds])))
-    pending = materialize(with_unit_vector(pending, q_lat, q_lon))
-    remaining = pending.count()
+    q = queries.filter(F.col(q_lat).isNotNull() & F.col(q_lon).isNotNull()).select(query_key, q_lat, q_lon)
+    p = points.filter(F.col(p_lat).isNotNull() & F.col(p_lon).isNotNull()).select(point_key, kind_col, p_lat, p_lon)
     side = _side_for(start_km, earth_radius_km)
-    results = []
-    while remaining > 0:
-        covered_km = km_for_chord(side / (1 + 1e-9), earth_radius_km)
-        final = side >= 2.0
-        probe = with_neighbor_cells(pending, side).drop("_ux", "_uy", "_uz")
-        cand = with_cell(p, side).drop("_ux", "_uy", "_uz")
-        keys = [kind_col, "_cx", "_cy", "_cz"]
-        # The probe has 27 rows per pending (query, kind); its size is known without a job.
-        if remaining * 27 <= BROADCAST_MAX_ROWS:
-            pairs = cand.join(F.broadcast(probe), keys, "inner")
-        else:
-            pairs = cand.join(probe, keys, "inner")
-        dist = haversine_km(q_lat, q_lon, p_lat, p_lon, earth_radius_km)
-        best = (
-            pairs.withColumn("_d", dist)
-            .groupBy(query_key, kind_col)
-            .agg(F.min_by(F.struct("_d", point_key), F.struct("_d", point_key)).alias("_b"))
-            .select(
-                query_key, kind_col,
-                F.col(f"_b.{point_key}").alias(point_key), F.col("_b._d").alias(distance_col),
-            )
-        )
-        if not final:
-            best = best.filter(F.col(distance_col) <= F.lit(covered_km))
-        best = materialize(best)
-        results.append(best)
-        if final:
-            break
-        remaining -= best.count()
-        if remaining <= 0:
-            break
-        pending = pending.join(best.select(query_key, kind_col), [query_key, kind_col], "left_anti")
-        side = min(side * 2.0, 2.0)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    top = max(0, math.ceil(math.log2(2.0 / side)))
+    cells = ["_cx", "_cy", "_cz"]
+
+    def finest(df: DataFrame, lat: str, lon: str) -> DataFrame:
+        return with_cell(with_unit_vector(df, lat, lon), side).drop("_ux", "_uy", "_uz")
+
+    def widened(df: DataFrame) -> DataFrame:
+        """Cells of the row's ``_level``: the finest ones halved that often."""
+        return df.withColumns({c: F.expr(f"shiftright({c}, _level)") for c in cells})
+
+    def around(df: DataFrame) -> DataFrame:
+        """One row for each of the 27 cells around the row's own."""
+        e = df.withColumn("_off", F.explode(F.array(*[F.array(*map(F.lit, o)) for o in _OFFSETS])))
+        return e.withColumns({c: F.col(c) + F.col("_off")[i] for i, c in enumerate(cells)}).drop("_off")
+
+    q, p = finest(q, q_lat, q_lon), finest(p, p_lat, p_lon)
+    every_level = F.explode(F.sequence(F.lit(0), F.lit(top)))
+    occupied = widened(p.select(kind_col, *cells).distinct().withColumn("_level", every_level)).distinct()
+    near = around(widened(q.withColumn("_level", every_level))).join(occupied, ["_level", *cells])
+    # A point in an adjacent cell is less than 2 sqrt(3) sides away, so the nearest one lies within cells four times as wide.
+    level = F.least(F.min("_level") + 2, F.lit(top)).alias("_level")
+    settled = materialize(near.groupBy(query_key, kind_col).agg(level, *[F.first(c).alias(c) for c in (q_lat, q_lon)]))
+    levels = [r[0] for r in settled.select("_level").distinct().collect()]
+    if not levels:
+        return _empty_nearest(queries, points, query_key, point_key, kind_col, distance_col)
+    probe = around(widened(finest(settled, q_lat, q_lon)))
+    at_levels = widened(p.withColumn("_level", F.explode(F.array(*map(F.lit, levels)))))
+    pairs = _join_cells(probe, at_levels, [kind_col, "_level", *cells])
+    found = F.struct(haversine_km(q_lat, q_lon, p_lat, p_lon, earth_radius_km).alias("_d"), point_key)
+    best = pairs.groupBy(query_key, kind_col).agg(F.min(found).alias("_b"))
+    return best.select(query_key, kind_col, F.col(f"_b.{point_key}").alias(point_key), F.col("_b._d").alias(distance_col))
 
 
 def _empty_nearest(queries, points, query_key, point_key, kind_col, distance_col):
