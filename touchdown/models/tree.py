@@ -136,15 +136,15 @@ def _tried(specs: list[TreeSpec], tree: np.ndarray, path: np.ndarray, again: np.
 def _grow(rows: DataFrame, specs: list[TreeSpec], edges: list[np.ndarray], max_depth: int, seed: int) -> Forest:
     """Trees of one group. ``rows`` holds bins, class and fold."""
     trees, width = len(specs), len(edges)
-    forest = Forest(edges, trees, np.full(trees, LEAF, np.int8), np.zeros(trees, np.uint8), np.zeros(trees, np.int64), np.zeros((trees, 2), np.int64))
+    forest = Forest(edges, trees, np.full(trees, LEAF, np.int8), np.zeros(trees, np.uint8), np.zeros(trees, np.int32), np.zeros((trees, 2), np.int64))
     held = np.array([s.held_out_fold for s in specs])
     # Open nodes, ordered by tree: node, tree, path from the root, depth, and whether the first few features failed.
     node, tree, path, depth, again = np.arange(trees), np.arange(trees), np.ones(trees, np.int64), np.zeros(trees, int), np.zeros(trees, bool)
     while len(node):
-        place = np.full(len(forest.feature), -1)
+        place = np.full(len(forest.feature), -1, np.int32)
         place[node] = np.arange(len(node))
         tried, starts = _tried(specs, tree, path, again, width, seed), np.searchsorted(tree, np.arange(trees + 1))
-        deepest = int(depth.max())
+        deepest, walked = int(depth.max()), Forest(edges, trees, forest.feature, forest.cut, forest.left)      # tasks need no counts
 
         def counted(batches):
             cells, numbers = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -155,7 +155,7 @@ def _grow(rows: DataFrame, specs: list[TreeSpec], edges: list[np.ndarray], max_d
                     own = bins[k:k + SLICE]
                     at = np.tile(np.arange(trees), (len(own), 1))
                     for _ in range(deepest):
-                        at = forest.step(own, at)
+                        at = walked.step(own, at)
                     row, column = np.nonzero((place[at] >= 0) & (folds[k:k + SLICE, None] != held))
                     is_open = place[at[row, column]]
                     pair, feature = np.nonzero(tried[is_open])
@@ -202,7 +202,7 @@ def _grow(rows: DataFrame, specs: list[TreeSpec], edges: list[np.ndarray], max_d
         forest.feature[node[parent]], forest.cut[node[parent]], forest.left[node[parent]] = feature[divided], cut[divided], first
         new = 2 * len(parent)
         forest.feature, forest.cut = np.append(forest.feature, np.full(new, LEAF, np.int8)), np.append(forest.cut, np.zeros(new, np.uint8))
-        forest.left, forest.counts = np.append(forest.left, np.zeros(new, np.int64)), np.vstack([forest.counts, counts := sides[divided].reshape(-1, 2)])
+        forest.left, forest.counts = np.append(forest.left, np.zeros(new, np.int32)), np.vstack([forest.counts, counts := sides[divided].reshape(-1, 2)])
         # A child is divided again if it is impure, large and shallow enough.
         both, size = np.repeat(parent, 2), counts.sum(1)
         small = np.array([max(s.min_samples_split, 2 * s.min_samples_leaf) for s in specs])[tree[both]]
