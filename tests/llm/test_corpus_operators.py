@@ -234,3 +234,20 @@ def test_copies_of_a_text_do_not_swell_the_training_sample(spark, monkeypatch):
     rows = [(common, 0)] * 2000 + [(f"text number {k}", k % 2) for k in range(4000)]
     toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"), language.LanguageFilters([], np.zeros((0, 1 << language.SLOT_BITS), np.uint64), np.zeros(0)), sample=300)
     assert 300 <= len(trained) <= 600 and {y for _, y in trained} == {0, 1}
+
+
+def test_toxicity_of_a_corpus_with_labels_in_a_table(spark):
+    # made-up words; one text in four has the toxic one, in long texts far from their start
+    rng = np.random.default_rng(9)
+    words = [f"w{k}" for k in range(300)]
+    rows = [(k, " ".join(rng.choice(words, 6000 if k % 50 < 2 else 40)) + (" vile" if k % 4 == 0 else ""), "clash") for k in range(1600)]
+    rows += [(2000, None, ""), (2001, "", ""), (2001, "", ""), (None, rows[4][1], "")]
+    labels = [(k, int(k % 4 == 0)) for k in range(0, 1600) if k % 3] + [(1, None), (5000, 1), (None, 1), (2000, 1), (2, 0), (2, 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, raw string")
+    none = language.LanguageFilters([], np.zeros((0, 1 << language.SLOT_BITS), np.uint64), np.zeros(0))
+    out = toxicity.score_corpus(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"), none, sample=700).collect()
+    assert len(out) == len(rows) and all(0 <= r.score <= 1 for r in out)
+    learned = [r for r in out if r.id is not None and r.id < 1600]
+    assert sum((r.score >= toxicity.THRESHOLD) != (r.id % 4 == 0) for r in learned) <= 16
+    unlabelled = toxicity.score_corpus(docs, spark.createDataFrame([], "doc_id bigint, toxic int"), none)
+    assert unlabelled.count() == len(rows)

@@ -73,10 +73,8 @@ def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of each document."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    known = docs.where(~_held_out())
-    languages = language.fit_languages(known)
-    model = toxicity.fit_toxicity(known.join(_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id"), languages)
-    return toxicity.score_toxicity(docs, model).select(
+    languages = language.fit_languages(docs.where(~_held_out()))
+    return toxicity.score_corpus(docs, _table(spark, data_dir, "labels").where(~_held_out()), languages).select(
         F.col("id").alias("doc_id"), F.expr("crc32(cast(cast(id as string) as binary)) % 3 = 1").alias("held_out"), "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 

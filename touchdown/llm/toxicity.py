@@ -6,31 +6,32 @@ over the text, the strongest response of each filter is kept (max pooling), and
 gives a probability. One dimension starts as the log-odds of the bucket in the training texts;
 everything is then trained by gradient descent.
 
-Thresholds are calibrated by language on all labelled texts kept out of training, at least a third;
-these are scored whole on the executors, and only histograms of their scores reach the driver. The
-language is predicted from the text. A language with fewer than ``LEAST_TOXIC`` toxic texts among them
+Thresholds are calibrated by language on all labelled texts kept out of training, at least a third.
+Only histograms of their scores reach the driver. The language is predicted from the text. A language with fewer than ``LEAST_TOXIC`` toxic texts among them
 has the threshold of all languages together. Scores are stretched so that every language's threshold lies at ``THRESHOLD`` (0.7).
 
-The network is trained on at most about ``SAMPLE`` labelled texts, chosen by a hash of the text;
-of longer texts it reads the first ``LONGEST`` words in training. Copies of a text reach the driver as
-one row with their number, and the text is trained that many times, or in proportion if copies would
-exceed the sample. Scoring reads whole texts. Texts
-without words, empty or null, get the score of a text in which no filter responds.
+The network is trained on at most about ``SAMPLE`` labelled texts, chosen by a hash, and reads them
+whole. Copies of a text reach the driver as one row with their number, and the text is trained that
+many times, or in proportion if copies would exceed the sample. Texts without words, empty or
+null, get the score of a text in which no filter responds.
+
+:func:`score_corpus` scores a corpus whose labels lie in a table of their own. Every text is scored once,
+where it is read; only scores are joined with the labels.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchdown.llm.language import LanguageFilters, predict
 from touchdown.llm.wordhash import ALNUM, LOWER, span_hashes, text_slices, word_bounds
+from touchdown.session import materialize
 
 BUCKETS = 1 << 16
 DIMENSIONS = 8
@@ -38,7 +39,6 @@ WIDTHS = (1, 2, 3)
 FILTERS = 8
 STEM = 5
 SAMPLE = 12_000
-LONGEST = 4000
 THRESHOLD = 0.7
 LEAST_TOXIC = 10
 BINS = 100          # of the score histograms, for each unit of log-odds
@@ -153,12 +153,6 @@ def _raw_scores(model: ToxicityModel, column: pa.Array) -> np.ndarray:
     return _probability((np.concatenate(parts) if parts else np.zeros(0)) + model.offset)
 
 
-def _bins(scores: np.ndarray) -> np.ndarray:
-    """Number of the histogram bin of each score; bins are equally wide in log-odds."""
-    scores = np.clip(scores.astype(float), 1e-7, 1 - 1e-7)
-    return np.floor(BINS * np.log(scores / (1 - scores))).astype(np.int64)
-
-
 def _best_threshold(bins: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> float:
     """Threshold with the best F1 for a histogram, halfway to the next lower bin that holds a score."""
     order = np.argsort(-bins)
@@ -169,51 +163,82 @@ def _best_threshold(bins: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> fl
     return float(np.clip((low + below) / 2, 1e-6, 1 - 1e-6))
 
 
-def _thresholds(model: ToxicityModel, kept_out: DataFrame) -> dict[str, float]:
-    """Best threshold of each language, and of all rows as ``""``, on rows (text, label) that trained nothing."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[tuple[str, int, int]] = Counter()
-        for batch in batches:
-            names, _ = predict(model.languages, batch.column(0))
-            found.update(zip(names, _bins(_raw_scores(model, batch.column(0))).tolist(), batch.column(1).to_pylist()))
-        names, bins, labels = zip(*found) if found else ((), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()), pa.array(bins, pa.int64()), pa.array(labels, pa.int32()), pa.array(found.values(), pa.int64())], ["lang", "bin", "label", "n"])
-
-    counts = kept_out.mapInArrow(count, "lang string, bin bigint, label int, n bigint").groupBy("lang", "bin").agg(
-        F.sum(F.col("n") * F.col("label")).alias("toxic"), F.sum("n").alias("rows")).toPandas()
+def _thresholds(scored: DataFrame) -> dict[str, float]:
+    """Best threshold of each language, and of all rows as ``""``, on rows (lang, raw, label) that trained nothing."""
+    raw = F.greatest(F.least("raw", F.lit(1 - 1e-7)), F.lit(1e-7))
+    counts = scored.groupBy("lang", F.floor(BINS * F.ln(raw / (1 - raw))).alias("bin")).agg(      # equally wide in log-odds
+        F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("rows")).toPandas()
     every = counts.groupby("bin", as_index=False)[["toxic", "rows"]].sum()
     parts = {"": every} | {name: own for name, own in counts.groupby("lang") if own["toxic"].sum() >= LEAST_TOXIC}
     return {"": THRESHOLD} | {name: _best_threshold(*(own[c].to_numpy() for c in ("bin", "toxic", "rows"))) for name, own in parts.items() if own["toxic"].sum()}
 
 
-def fit_toxicity(labelled: DataFrame, languages: LanguageFilters, text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
-    """Fit on rows of ``labelled``: a sample trains the network, all others calibrate the thresholds."""
-    known = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    share = min(2 / 3, sample / max(1, known.count()))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)
+def _sampled(key: str, sample: int, rows: int) -> Column:
+    """True for about ``sample`` of the rows, two thirds at most, by a hash of ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(1 << 20)) < min(2 / 3, sample / max(1, rows)) * (1 << 20)
+
 
+def fit_network(rows: DataFrame, languages: LanguageFilters, sample: int = SAMPLE) -> tuple[ToxicityModel, list[int]]:
+    """A network without thresholds, trained on ``text`` and ``label`` of all ``rows``, and the hashes of their texts."""
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [own[a:min(b, a + LONGEST)].tobytes() for own, at in word_buckets(batch.column(0)) for a, b in zip(at[:-1], at[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), *batch.columns[1:]], ["words", "label", "place", "copies"])
+            words = [own[a:b].tobytes() for own, at in word_buckets(batch.column(0)) for a, b in zip(at[:-1], at[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), *batch.columns[1:]], ["words", "label", "place", "copies"])
 
-    rows = (
-        known.where(chosen).groupBy(F.xxhash64("text").alias("place"), "label").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+    found = (
+        rows.groupBy(F.xxhash64("text").alias("place"), "label").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
         .select("text", "label", "place", "copies").mapInArrow(prepare, "words binary, label int, place bigint, copies bigint").orderBy("place", "label").toPandas())
-    times = np.maximum(1, np.round(rows["copies"] * min(1, sample / max(1, rows["copies"].sum())))).astype(int)
-    texts = [one for w, y, n in zip(rows["words"], rows["label"], times) for one in [(np.frombuffer(w, np.int32).reshape(-1, 2), int(y))] * n]
-    model = ToxicityModel(*train(texts), languages, {})
-    return model._replace(thresholds=_thresholds(model, known.where(~chosen)))
+    times = np.maximum(1, np.round(found["copies"] * min(1, sample / max(1, found["copies"].sum())))).astype(int)
+    texts = [one for w, y, n in zip(found["words"], found["label"], times) for one in [(np.frombuffer(w, np.int32).reshape(-1, 2), int(y))] * n]
+    return ToxicityModel(*train(texts), languages, {}), found["place"].tolist()
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id`` and ``score`` from 0 to 1 for every row; toxic from ``THRESHOLD`` on."""
+def fit_toxicity(labelled: DataFrame, languages: LanguageFilters, text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
+    """Fit on rows of ``labelled``: a sample trains the network, all others calibrate the thresholds."""
+    known = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+    chosen = _sampled("text", sample, known.count())
+    model, _ = fit_network(known.where(chosen), languages, sample)
+    return model._replace(thresholds=_thresholds(_scored(known.where(~chosen), model, "label", "text").withColumnRenamed("id", "label")))
+
+
+def _scored(docs: DataFrame, model: ToxicityModel, doc_id: str, text: str) -> DataFrame:
+    """``id``, predicted language, uncalibrated score and text hash of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, _ = predict(model.languages, batch.column(1))
-            raw = _raw_scores(model, batch.column(1))
-            limit = np.array([model.thresholds.get(name, model.thresholds[""]) for name in names])
-            low, high = THRESHOLD * raw / limit, THRESHOLD + (1 - THRESHOLD) * (raw - limit) / (1 - limit)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.where(raw < limit, low, high).astype(float))], ["id", "score"])
-    return docs.select(doc_id, text).mapInArrow(run, f"id {dict(docs.dtypes)[doc_id]}, score double")
+            raw = _raw_scores(model, batch.column(1)).astype(float)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(raw), batch.column(2)], ["id", "lang", "raw", "place"])
+
+    return docs.select(doc_id, text, F.xxhash64(text)).mapInArrow(run, f"id {dict(docs.dtypes)[doc_id]}, lang string, raw double, place bigint")
+
+
+def _calibrated(scored: DataFrame, thresholds: dict[str, float]) -> DataFrame:
+    """Scores stretched so that the threshold of each row's language lies at ``THRESHOLD``."""
+    limits = F.create_map(*[F.lit(v) for pair in thresholds.items() for v in pair])
+    limit, raw = F.coalesce(F.try_element_at(limits, F.col("lang")), F.lit(thresholds[""])), F.col("raw")
+    score = F.when(raw < limit, THRESHOLD * raw / limit).otherwise(THRESHOLD + (1 - THRESHOLD) * (raw - limit) / (1 - limit))
+    return scored.select("id", score.alias("score"))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``id`` and ``score`` from 0 to 1 for every row; toxic from ``THRESHOLD`` on."""
+    return _calibrated(_scored(docs, model, doc_id, text), model.thresholds)
+
+
+def score_corpus(docs: DataFrame, labels: DataFrame, languages: LanguageFilters, doc_id: str = "doc_id", text: str = "text",
+                 label: str = "toxic", sample: int = SAMPLE) -> DataFrame:
+    """Fit on ``labels`` (``doc_id`` and ``label``) and score all ``docs``, as :func:`score_toxicity` does.
+
+    The labels of the sample are broadcast, about ``sample`` rows at most, so only its texts leave
+    the place where they are read. Texts equal to a trained one calibrate nothing. Null texts and ids and
+    labels without a document are not learned from.
+    """
+    known = materialize(labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).distinct())
+    drawn = F.broadcast(known.where(_sampled("id", sample, known.count())))
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(drawn, "id")
+    model, trained = fit_network(texts.select("text", "label"), languages, sample)
+    scored = materialize(_scored(docs, model, doc_id, text))
+    places = docs.sparkSession.createDataFrame([(p,) for p in trained], "place bigint")
+    nothing = F.xxhash64(F.lit(None).cast("string"))
+    kept_out = scored.where(F.col("place") != nothing).join(F.broadcast(places), "place", "left_anti").join(known, "id")
+    return _calibrated(scored, _thresholds(kept_out))
