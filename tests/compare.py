@@ -32,7 +32,7 @@ def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits: int):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) or isinstance(v, np.floating):
         if math.isnan(v):
@@ -43,8 +43,6 @@ def _norm(v, digits: int):
     if isinstance(v, (np.bool_,)):
         return bool(v)
     if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()

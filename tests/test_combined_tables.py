@@ -1,4 +1,4 @@
-"""Dashboard summary, model inputs and the launches of both sources."""
+"""Dashboard summary, model inputs, version history and the launches of both sources."""
 
 import datetime as dt
 import os
@@ -6,7 +6,8 @@ import os
 import pytest
 
 from tests.compare import assert_same, duckdb_frame
-from touchdown.plans import combine, launches, scrape, sites, training_set
+from touchdown.plans import combine, history, launches, scrape, sites, training_set
+from touchdown.plans.history_sql import LAUNCH_VERSION_HISTORY_SQL
 from touchdown.plans.sites_sql import LANDING_DASHBOARD_SUMMARY_SQL
 from touchdown.plans.training_set_sql import LANDING_TRAINING_SET_SQL
 from touchdown.sources.tables import read_table
@@ -16,7 +17,8 @@ from touchdown.sources.tables import read_table
 @pytest.mark.parametrize("job,sql", [
     (sites.landing_dashboard_summary, LANDING_DASHBOARD_SUMMARY_SQL),
     (training_set.landing_training_set, LANDING_TRAINING_SET_SQL),
-], ids=["dashboard", "training_set"])
+    (history.launch_version_history, LAUNCH_VERSION_HISTORY_SQL),
+], ids=["dashboard", "training_set", "history"])
 def test_matches_reference(spark, data_dir, scale, job, sql):
     root = os.path.join(data_dir, scale)
     assert_same(job(spark, root), duckdb_frame(root, sql))
@@ -82,3 +84,11 @@ def test_each_column_falls_back_alone(spark):
     pages = spark.createDataFrame([(1, day, "B", 6.0, "x"), (2, None, "B", 7.0, None), (4, None, None, None, None)], f"{shared}, customer string")
     assert {tuple(r) for r in combine.combine_sources(api, pages).collect()} == {
         (1, "both", day, "A", 5.0, "x"), (2, "both", day, "B", 7.0, None), (3, "api", None, None, None, None), (4, "scrape", None, None, None, None)}
+
+
+def test_a_return_to_earlier_values_is_a_version(spark, scratch_dir):
+    # made-up snapshots, out of order, with a repeated row
+    rows = [("a", 3, "x", [1]), ("a", 1, "x", [1]), ("a", 2, None, [1]), ("a", 2, None, [1]), ("a", 4, "x", [1]), ("a", 5, "y", None), ("b", 9, None, None)]
+    out = history.version_history(spark.createDataFrame(rows, "id string, fetched_at int, name string, parts array<int>"))
+    assert {(r.id, r.version, r.valid_from, r.valid_to, tuple(r.changed), r.name) for r in out.collect()} == {
+        ("a", 1, 1, 2, (), "x"), ("a", 2, 2, 3, ("name",), None), ("a", 3, 3, 5, ("name",), "x"), ("a", 4, 5, None, ("name", "parts"), "y"), ("b", 1, 9, None, (), None)}
