@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchdown.functions import (
-    bool_text,
     distance_label,
     first_element,
     haversine_km,
@@ -20,7 +19,6 @@ from touchdown.functions import (
     strip_text,
     utc_date,
 )
-from touchdown.operators.grouping import rate_by
 from touchdown.operators.lookup import lookup
 from touchdown.operators.numbering import renumber, with_row_number
 from touchdown.operators.profile import impute_mean, mean_stats, null_counts
