@@ -9,7 +9,9 @@ least ``percent`` (75). The join finds every link, by a grouped prefix join:
    order. Documents with the same prefix and size form one group, and only groups meet in the
    join on prefix shingles. Position and size bound the possible overlap and remove most
    pairs.
-3. Candidate groups are expanded into their distinct sets, whose texts are compared exactly.
+3. Candidate groups are expanded into their distinct sets, whose texts are compared exactly. The
+   texts of all sets to be compared with one set travel to it once; where these are more than
+   ``MEETINGS``, several tasks share them, each with a copy of that one text.
 
 Large families of near copies would give a square number of pairs. Therefore each prefix
 shingle first links its groups to one pivot. Sets that this connects need no further
@@ -39,6 +41,7 @@ from touchdown.session import materialize
 WORDS = 5
 PERCENT = 75
 COUNT_BITS = 23
+MEETINGS = 4096
 _PARTS = 512
 _BASE = 0xD6E8FEB86659FD93
 
@@ -109,12 +112,15 @@ def shingle_levels(texts: DataFrame) -> bytes:
     return zlib.compress(levels.tobytes(), 1)
 
 
-def _signed(values: list[int]) -> pa.Array:
-    return pa.array(np.array(values, np.uint64).view(np.int64))
+def _signed(values: list[int], missing: list[bool] | None = None) -> pa.Array:
+    return pa.array(np.array(values, np.uint64).view(np.int64), mask=None if missing is None else np.array(missing, bool))
 
 
 def _prefixes(packed_levels: bytes, percent: int):
-    """Turn (id, version, text) into (id, version, n, sid, gid, prefix)."""
+    """Turn (id, version, text) into (id, version, n, sid, gid, prefix).
+
+    Of equal sets in a task, only the first has a ``gid`` and a prefix.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = np.frombuffer(zlib.decompress(packed_levels), np.uint8)
         seen: set[int] = set()
@@ -138,28 +144,30 @@ def _prefixes(packed_levels: bytes, percent: int):
                     ends.append(ends[-1] + taken)
             tokens = np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), _signed(sids), _signed(gids),
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), _signed(sids), _signed(gids, [g == 0 for g in gids]),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens.view(np.int64)))],
                 ["id", "version", "n", "sid", "gid", "prefix"])
     return run
 
 
 def _compare(percent: int):
-    """Keep the pairs (a, b, text_a, text_b) whose shingle sets are similar enough."""
-    def sets(column: pa.Array) -> Iterator[np.ndarray]:
-        for values, at in shingle_runs(column):
-            for begin, end in zip(at[:-1].tolist(), at[1:].tolist()):
-                yield np.unique(values[begin:end])
-
+    """Turn (b, sid, text), where each set b comes before those to be compared with it, into the pairs (a, b) that are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros(0, np.uint64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                linked = []
-                for x, y in zip(sets(part.column(2)), sets(part.column(3))):
-                    shared = len(np.intersect1d(x, y, assume_unique=True))
-                    linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
-                yield part.select([0, 1]).filter(pa.array(linked, pa.bool_()))
+            linked, row = [], 0
+            b, a = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+            for values, at in shingle_runs(batch.column(2)):
+                for begin, end in zip(at[:-1].tolist(), at[1:].tolist()):
+                    own = np.unique(values[begin:end])
+                    if a[row] == b[row]:
+                        met = own
+                    else:
+                        shared = len(np.intersect1d(own, met, assume_unique=True))
+                        if 100 * shared >= percent * (len(own) + len(met) - shared):
+                            linked.append(row)
+                    row += 1
+            yield pa.RecordBatch.from_arrays([pa.array(a[linked], pa.int64()), pa.array(b[linked], pa.int64())], ["a", "b"])
     return run
 
 
@@ -171,17 +179,19 @@ def _overlap_possible(rest: Column | str, other: Column | str, sizes: Column, pe
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose texts are similar enough. ``sets``: sid, id, version of one text each."""
     pairs = materialize(pairs)
-    wanted = materialize(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("sid")).distinct(), "sid"))
+    shares = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / MEETINGS).alias("shares"))
+    wanted = materialize(
+        pairs.join(shares, "b").select("b", F.pmod("a", "shares").alias("share"), F.col("a").alias("sid"))
+        .unionByName(shares.select("b", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1)).alias("share"), F.col("b").alias("sid")))
+        .join(sets, "sid"))
     kind = dict(docs.dtypes)["id"]
-    texts = materialize(
+    texts = (
         docs.mapInArrow(keep_wanted(key_bitmap(wanted, "version"), "version"), f"id {kind}, version bigint, text string")
         .join(wanted.hint("shuffle_hash").withColumnsRenamed({"id": "_id", "version": "_version"}),
               F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")))
-        .select("sid", "text"))
-    first = texts.select(F.col("sid").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("sid").alias("b"), F.col("text").alias("text_b"))
-    return materialize(
-        pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare(percent), "a bigint, b bigint").distinct())
+        .select("b", "share", "sid", "text"))
+    met = texts.repartition("b", "share").sortWithinPartitions("b", "share", F.col("sid") != F.col("b")).select("b", "sid", "text")
+    return materialize(met.mapInArrow(_compare(percent), "a bigint, b bigint").distinct())
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -191,17 +201,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     levels = shingle_levels(docs.select("text"))
-    rows = materialize(docs.mapInArrow(
-        _prefixes(levels, percent), f"id {dict(docs.dtypes)['id']}, version bigint, n bigint, sid bigint, gid bigint, prefix array<bigint>"))
+    described = docs.mapInArrow(
+        _prefixes(levels, percent), f"id {dict(docs.dtypes)['id']}, version bigint, n bigint, sid bigint, gid bigint, prefix array<bigint>")
+    rows = materialize(described.drop("prefix"))        # prefixes take more room than time: they are made again where they are needed
     sets = materialize(rows.where("n > 0").groupBy("sid").agg(
-        F.min(F.struct("id", "version")).alias("first"), F.max("n").alias("n"), F.max_by("gid", F.size("prefix")).alias("gid")
+        F.min(F.struct("id", "version")).alias("first"), F.max("n").alias("n"), F.max("gid").alias("gid")
     ).select("sid", "n", "gid", "first.id", "first.version"))
 
     # copies mostly resemble the document they come from more than each other, so the smallest id is the pivot;
     # rows of one document differ in their first two columns only, which keeps the shuffle small
     run = Window.partitionBy("token")
     met = materialize(
-        rows.where("size(prefix) > 0").select("gid", "n", "id", F.posexplode("prefix").alias("at", "token"))
+        described.where("size(prefix) > 0").select("gid", "n", "id", F.posexplode("prefix").alias("at", "token"))
         .select("token", (F.col("n") - F.col("at")).alias("rest"), "gid", "n", "id")
         .withColumn("low", F.min("gid").over(run)).withColumn("high", F.max("gid").over(run))
         .where("low <> high").groupBy("token", "gid", "n", "rest").agg(F.min("id").alias("id"))      # each task has sent its own copy of a repeated set
@@ -219,8 +230,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     parts = connected_components(links).withColumnRenamed("node", "sid").join(sets.select("sid", "id"), "sid")
     joined = parts.join(parts.groupBy("component").agg(F.min("id").alias("component_id")), "component").select("sid", "component_id")
     labels = sets.join(joined, "sid", "left").select("sid", F.coalesce("component_id", "id").alias("component_id"))
-    return rows.join(labels, "sid", "left").select(
-        "id", "version", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+    return rows.where("n > 0").join(labels, "sid").select("id", "version", F.col("n").alias("n_shingles"), "component_id").unionByName(
+        rows.where("n = 0").select("id", "version", F.col("n").alias("n_shingles"), F.col("id").alias("component_id")))
 
 
 def _between_components(met: DataFrame, sets: DataFrame, groups: DataFrame, links: DataFrame, percent: int) -> DataFrame:
