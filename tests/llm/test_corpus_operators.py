@@ -114,6 +114,42 @@ def test_quotes_are_found_wherever_they_start(spark):
     assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()) == [1000, 1001]
 
 
+def test_short_items_are_found_as_whole_words_and_drop_nothing(spark):
+    items = spark.createDataFrame([(1, "New York"), (2, "42"), (3, "42"), (4, "É"), (5, "of New Jersey")], "item_id bigint, text string")
+    rows = [(1, "In new\n york, 42."), (2, "New Yorkshire has 420 of 142"), (3, "É"), (4, "Été of new jerseys"), (5, ""), (6, "(42)"), (6, "(42)")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = sorted((r.id, r.item, r.start, r.end) for r in decontaminate.find_passages(docs, items).collect())
+    assert found == [(1, 1, 3, 12), (1, 2, 14, 16), (1, 3, 14, 16), (3, 4, 0, 1), (6, 2, 1, 3), (6, 2, 1, 3), (6, 3, 1, 3), (6, 3, 1, 3)]
+    assert decontaminate.drop_contaminated(docs, items).count() == len(rows)
+    assert decontaminate.drop_contaminated(docs, items, least_bytes=8).count() == len(rows) - 1
+
+
+def _fewest_edits(text, part):
+    """Fewest edits between ``part`` and any region of ``text``, over all of them."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(part, 1):
+        above, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (letter != other)))
+    return min(row)
+
+
+@pytest.mark.parametrize("pairs", [200, 1 << 20])
+def test_common_words_are_counted_in_parts(monkeypatch, pairs):
+    monkeypatch.setattr(decontaminate, "PAIRS", pairs)
+    rng = np.random.default_rng(8)
+    items = [(k, " ".join(rng.choice(["common", "words", "again"], 12))) for k in range(12)]
+    texts = [" ".join(rng.choice(["common", "words", "again"], 60)) for _ in range(3)]
+    texts += [texts[0][:150] + items[3][1].replace("words", "wurds", 2) + texts[1][:150], "", texts[2] + " " + items[5][1]]
+    index = decontaminate.index_items(items)
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *map(len, texts)])
+    found = {(row, index.ids[item]) for row, item, *_ in decontaminate.find_segments(data, offsets, index, decontaminate._lookup(index))}
+    budget = {k: int(index.edits[k]) for k, _ in items}
+    assert found == {(row, k) for row, text in enumerate(texts) for k, item in items if _fewest_edits(text, item) <= budget[k]}
+    assert {(3, 3), (5, 5)} <= found
+
+
 def test_passages_of_items_without_an_id_are_found(spark):
     items = spark.createDataFrame([(None, "the first question of the quiz, and its answer"), (None, "a second question, which has no answer")], "item_id bigint, text string")
     rows = [(1, "So: the first question of the quiz, and its answer. Then a second question, which has no answer!"), (2, "neither of them")]
@@ -197,6 +233,9 @@ def test_main_text_of_unseen_pages():
     ("<html><head><title>t</title><meta name='a'><script>x</script><p>one</p><p>two</p>", ["one", "two"]),
     ("<head><title>t</title> one <b>two</b>", ["one two"]),
     ("<head><noscript><p>x</p></noscript><style>p {}</style></head><p>one</p>", ["one"]),
+    ("<p>one</p><button>x<p>two</p>", ["one", "two"]),
+    ("<div><div>one</div><select><option>x</div><div>two</div>", ["one", "two"]),
+    ("<div><button><div>x<div>y</div></div>z</button>one</div>", ["one"]),
 ])
 def test_pages_are_read_to_their_end(html, texts):
     assert [text for _, text in html_text.parse_page(html).texts] == texts

@@ -14,11 +14,16 @@ stays within the band. Only items are indexed; a first count, in half-overlappin
 item, leaves few q-grams to be counted for each of their segments.
 
 Documents are never shuffled or collected. The benchmark is read in blocks of ``BLOCK`` bytes;
-each block is indexed and sent to all tasks, so any number of items works, one pass each.
+each block is indexed and sent to all tasks, so any number of items works, one pass each. Common
+q-grams stand at very many places of a block. Therefore a task counts at most ``PAIRS`` pairs of
+places at a time: it halves the stretch of text, with an overlap as long as a match, and then the
+items, until the pairs are few enough.
 
 Null texts contain nothing. Short segments allow fewer edits, so that a match shares at least
-``LEAST_SHARED`` q-grams or, without edits, all of them. Items with fewer than ``Q`` bytes are
-never found.
+``LEAST_SHARED`` q-grams or, without edits, all of them. What allows no edits must stand as whole
+words: "New York" is not in "New Yorkshire". Items with fewer than ``Q`` bytes are looked up at the
+beginning of each word. Such short items may be everyday words, so :func:`drop_contaminated` has a
+least length for items that cost a document its place.
 """
 
 from __future__ import annotations
@@ -31,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchdown.llm.wordhash import LOWER, SPACED, mix, text_slices
+from touchdown.llm.wordhash import ALNUM, LOWER, SPACED, mix, text_slices
 from touchdown.session import materialize
 
 Q = 8
@@ -41,6 +46,8 @@ SHORTEST_QUOTE = SEGMENT + STEP - 1
 BUDGET = 0.1
 LEAST_SHARED = 16
 BLOCK = 8 << 20
+PAIRS = 1 << 20
+LEAST_BYTES = 32
 _TABLE_BITS = 22
 
 
@@ -52,9 +59,9 @@ class Items(NamedTuple):
     edits: np.ndarray       # budget of each of them
     first: np.ndarray       # number of the item's first segment, and of all segments at the end
     grams: np.ndarray       # distinct q-grams, sorted
-    begins: np.ndarray      # where each gram's occurrences begin in the next two
-    owner: np.ndarray       # item of each occurrence
+    owned: np.ndarray       # of each occurrence: number of its gram, times the number of items, plus its item; sorted
     place: np.ndarray       # position of each occurrence in its item
+    short: np.ndarray       # items under Q bytes as numbers, sorted; their ids follow those of the others
 
 
 def normalised(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,7 +84,7 @@ def qgrams(data: np.ndarray) -> np.ndarray:
 
 
 def index_items(items: list[tuple[int | None, str]]) -> Items:
-    ids, texts, grams = [], [], []
+    ids, texts, grams, short = [], [], [], []
     for item, text in items:
         raw = np.frombuffer((text or "").strip().encode(), np.uint8)
         data = normalised(raw, np.array([0, len(raw)]))[0]
@@ -85,17 +92,21 @@ def index_items(items: list[tuple[int | None, str]]) -> Items:
             ids.append(item)
             texts.append(data.tobytes())
             grams.append(qgrams(data))
+        elif len(data):
+            short.append((int.from_bytes(data.tobytes(), "little"), item))
+    short.sort(key=lambda s: s[0])
     sizes = np.array([len(t) for t in texts], np.int64)
     length = np.minimum(sizes, SEGMENT)
     edits = np.minimum((length * BUDGET).astype(np.int64), np.maximum(0, length - Q + 1 - LEAST_SHARED) // Q)
     first = np.concatenate(([0], np.cumsum(-(-(sizes - length) // STEP) + 1)))
     every = np.concatenate([np.zeros(0, np.uint64), *grams])
     order = np.argsort(every, kind="stable")
-    distinct, begins = np.unique(every[order], return_index=True)
+    distinct, gram = np.unique(every[order], return_inverse=True)
     counts = sizes - Q + 1
     owner = np.repeat(np.arange(len(texts)), counts)
     place = np.arange(len(every)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return Items(ids, texts, length, edits, first, distinct, np.append(begins, len(every)), owner[order], place[order])
+    return Items(ids + [item for _, item in short], texts, length, edits, first, distinct, gram * len(texts) + owner[order],
+                 place[order].astype(np.int32), np.array([key for key, _ in short], np.uint64))
 
 
 def banded_distance(text: bytes, segment: bytes, start: int, k: int) -> int:
@@ -127,18 +138,69 @@ def _repeated(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return index, np.arange(len(index)) - (np.cumsum(counts) - counts)[index]
 
 
+def _whole_words(text: bytes, begin: int, end: int) -> bool:
+    """Whether no word goes on across either end of a part of ``text``."""
+    return not any(0 < p < len(text) and ALNUM[text[p - 1]] and ALNUM[text[p]] for p in (begin, end))
+
+
+def _short_items(flat: np.ndarray, rows: np.ndarray, short: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """(row, number in ``short``, first byte, end byte) of short items that stand as whole words."""
+    inside = ALNUM[flat]
+    begins = np.ones(len(flat), bool)
+    begins[1:] = ~(inside[1:] & inside[:-1])
+    begins[rows[:-1][rows[:-1] < len(flat)]] = True
+    starts = np.flatnonzero(begins)
+    grams = qgrams(np.append(flat, np.zeros(Q, np.uint8)))[starts]
+    row = np.searchsorted(rows, starts, "right") - 1
+    for length in range(1, Q):
+        keys = grams & np.uint64((1 << 8 * length) - 1)
+        low, high = np.searchsorted(short, keys), np.searchsorted(short, keys, "right")
+        fits = (high > low) & (keys >> np.uint64(8 * length - 8) > 0) & (starts + length <= rows[row + 1])
+        for k in np.flatnonzero(fits).tolist():
+            begin, end = int(starts[k]), int(starts[k]) + length
+            if end == rows[row[k] + 1] or not (inside[end - 1] and inside[end]):
+                for item in range(int(low[k]), int(high[k])):
+                    yield int(row[k]), item, begin, end
+
+
 def find_segments(data: np.ndarray, offsets: np.ndarray, index: Items, table: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
     """(row, item, first byte, end byte, edits) of every segment found in a slice of texts."""
     flat, at, rows = normalised(data, offsets)
+    if len(index.short):
+        for row, item, begin, end in _short_items(flat, rows, index.short):
+            yield row, len(index.texts) + item, int(at[begin]), int(at[end - 1]) + 1, 0
     keys = qgrams(flat)
     hits = np.flatnonzero(table[mix(keys) >> np.uint64(64 - _TABLE_BITS)])
     gram = np.searchsorted(index.grams, keys[hits])
     known = gram < len(index.grams)
     known[known] = index.grams[gram[known]] == keys[hits[known]]
     hits, gram = hits[known], gram[known]
-    hit, nth = _repeated(index.begins[gram + 1] - index.begins[gram])
-    occurrence = index.begins[gram[hit]] + nth
-    owner, place = index.owner[occurrence], index.place[occurrence]
+    done: set[tuple[int, int]] = set()
+    reach = SEGMENT + 2 * int(SEGMENT * BUDGET)          # no match is longer
+    parts = [(0, len(hits), 0, len(index.texts))]
+    while parts:
+        begin, end, low, high = parts.pop()
+        if begin == end:
+            continue
+        own = gram[begin:end] * len(index.texts)
+        first, last = np.searchsorted(index.owned, own + low), np.searchsorted(index.owned, own + high)
+        if (last - first).sum() > PAIRS:
+            middle = int(hits[begin] + hits[end - 1]) // 2
+            if hits[end - 1] - hits[begin] > 4 * reach:
+                parts += [(begin, int(np.searchsorted(hits, middle + reach)), low, high), (int(np.searchsorted(hits, middle)), end, low, high)]
+                continue
+            if high - low > 1:
+                parts += [(begin, end, low, (low + high) // 2), (begin, end, (low + high) // 2, high)]
+                continue
+        yield from _matches(flat, at, rows, index, hits[begin:end], first, last, done)
+
+
+def _matches(flat: np.ndarray, at: np.ndarray, rows: np.ndarray, index: Items, hits: np.ndarray, first: np.ndarray, last: np.ndarray,
+             done: set[tuple[int, int]]) -> Iterator[tuple[int, int, int, int, int]]:
+    """Matches among the q-grams at ``hits``, each with the occurrences ``first`` to ``last`` of the index."""
+    hit, nth = _repeated(last - first)
+    occurrence = first[hit] + nth
+    owner, place = index.owned[occurrence] % max(1, len(index.texts)), index.place[occurrence].astype(np.int64)
     shift = max(map(len, index.texts), default=0) + 2 * SEGMENT
     band = (hits[hit] - place + shift) // np.maximum(index.edits, 1)[owner]
     needed = index.length - Q + 1 - index.edits * Q
@@ -160,7 +222,6 @@ def find_segments(data: np.ndarray, offsets: np.ndarray, index: Items, table: np
     found, counts = np.unique(np.unique(((segment << 32) | band[gram]) * SEGMENT + offset) // SEGMENT, return_counts=True)
     owner = np.searchsorted(index.first, found >> 32, "right") - 1
     enough = counts >= needed[owner]
-    done = set()
     for key, owner in zip(found[enough].tolist(), owner[enough].tolist()):
         segment, band = key >> 32, key & ((1 << 32) - 1)
         budget, length = int(index.edits[owner]), int(index.length[owner])
@@ -172,6 +233,10 @@ def find_segments(data: np.ndarray, offsets: np.ndarray, index: Items, table: np
                 continue
             whole = flat[rows[row]:rows[row + 1]].tobytes()
             edits = banded_distance(whole, text, begin - int(rows[row]), max(budget, 1))
+            if not budget and not edits:
+                near = range(max(0, begin - int(rows[row]) - 1), begin - int(rows[row]) + 2)
+                if not any(whole.startswith(text, p) and _whole_words(whole, p, p + length) for p in near):
+                    continue
             if edits <= budget:
                 done.add((row, segment))
                 if not edits:
@@ -248,8 +313,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     return docs.sparkSession.createDataFrame([], layout) if out is None else out
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the rows that contain a benchmark passage; no shuffle."""
-    for index in benchmark_blocks(benchmark):
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", least_bytes: int = LEAST_BYTES) -> DataFrame:
+    """``docs`` without the rows that contain a benchmark passage; no shuffle.
+
+    Items of fewer than ``least_bytes`` bytes drop nothing: a short answer or a name stands in many clean documents.
+    """
+    for index in benchmark_blocks(benchmark.where(F.octet_length(F.trim("text")) >= least_bytes)):
         docs = docs.mapInArrow(_clean(index, text), docs.schema)
     return docs

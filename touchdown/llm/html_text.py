@@ -12,8 +12,9 @@ known. They vary the tags and names of all parts, also without any telling name.
 
 Blocks of text are joined by an empty line; white space inside a block becomes one space; character
 references are decoded. Titles, scripts, styles and the like never count as text. As in browsers, a head
-ends at the first text or element that cannot stand in it, and marked sections are comments. A page that
-ends inside a tag loses that tag only. Null and empty pages give an empty text.
+ends at the first text or element that cannot stand in it, and marked sections are comments. A button or
+select that was never closed ends at the next block or with the block around it. A page that ends inside a
+tag loses that tag only. Null and empty pages give an empty text.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ TRAINING_PAGES = 700
 SILENT = frozenset("head title script style noscript template svg iframe object select textarea button".split())
 #: Elements that may stand in a head; any other one ends it.
 IN_HEAD = frozenset("html head title base basefont bgsound link meta style script noscript noframes template".split())
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Silent elements that hold no blocks but ``div``.
+CONTROLS = ("button", "select")
 BLOCKS = frozenset(
     "html body main article section div header footer nav aside form fieldset p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th "
     "blockquote pre figure figcaption address details summary dialog".split())
@@ -89,6 +91,11 @@ class PageParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.silent == ["head"] and tag not in IN_HEAD:
             self.silent = []                     # a head that was never closed
+        if self.silent and self.silent[0] in CONTROLS and tag in BLOCKS:
+            if tag == "div":
+                self.silent.append(tag)
+            else:
+                self.silent = []
         if self.silent or tag in SILENT:
             if tag in SILENT:
                 self.silent.append(tag)
@@ -109,9 +116,12 @@ class PageParser(HTMLParser):
         self.elements.append(self.here)
 
     def handle_endtag(self, tag: str) -> None:
+        if self.silent and self.silent[0] in CONTROLS and tag in BLOCKS and tag not in self.silent:
+            self.silent = []
         if self.silent:
             if tag in self.silent:
-                del self.silent[self.silent.index(tag):]
+                places = [k for k, name in enumerate(self.silent) if name == tag]
+                del self.silent[places[-1 if tag == "div" else 0]:]
             return
         if tag == "a":
             self.links = 0
