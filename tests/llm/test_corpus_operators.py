@@ -207,6 +207,23 @@ def test_short_clean_texts_stay_in_the_mix(spark):
     assert kept == {k: "en" for k in (*range(60), 100, 102, 103)} | {101: None}
 
 
+def test_pipeline_keeps_clean_texts_once_or_twice(spark, scratch_dir):
+    rng = np.random.default_rng(12)
+    vocabulary = ["".join(rng.choice(list("abcdefghij"), 5)) for _ in range(500)]
+    texts = {k: " ".join(rng.choice(vocabulary, 50)) for k in range(40)}
+    item = " ".join(rng.choice(vocabulary, 25))
+    footer = "\nThis footer stands in several texts"
+    rows = {**texts, 3: texts[3] + footer, 5: texts[5] + footer, 50: texts[7] + " more", 51: texts[8].replace(" ", "  ", 9), 60: texts[9][:90] + " " + item, 61: "1, 2, 3", 62: "", 63: None}
+    table = [(k, t, "en", "web", len(t or ""), k) for k, t in rows.items()]
+    spark.createDataFrame(table, "doc_id bigint, text string, lang string, source string, n_chars bigint, extra int").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, item), (2, vocabulary[0])], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    out = corpus_pipeline.run(spark, scratch_dir)
+    assert {"doc_id", "text", "lang", "source", "n_chars", "extra"} <= set(out.columns)
+    mix = out.collect()
+    assert {r.doc_id: r.text for r in mix} == {**texts, 3: texts[3] + footer}
+    assert set(Counter(r.doc_id for r in mix).values()) == {1, 2} and all(r.extra == r.doc_id for r in mix)
+
+
 def test_licences_are_counted_at_every_place(spark):
     rows = [(1, "CC BY-NC 4.0. All rights  reserved; all Rights reserved"), (2, None), (3, "all rights"), (4, "reserved"),
             (5, "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files")]
