@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from touchdown.operators import knn
@@ -35,3 +36,20 @@ def test_blocks_find_the_same_neighbours(spark, monkeypatch, p, grouped):
 def test_no_references_give_no_neighbours(spark):
     queries = spark.createDataFrame([(1, [0.0])], "qid bigint, x array<double>")
     assert knn.k_nearest(queries, spark.createDataFrame([], "rid bigint, x array<double>, label int"), 3).count() == 0
+
+
+@pytest.mark.parametrize("p", [1, 2])
+def test_far_points_are_not_compared(monkeypatch, p):
+    rng, compared, length = np.random.default_rng(1), [], knn._length
+    monkeypatch.setattr(knn, "_length", lambda gaps, p: (d := length(gaps, p), compared.append(d.size))[0])
+    x = np.column_stack([rng.random((6000, 2)), rng.integers(0, 2, (6000, 3))])
+    points = knn.Points(x, np.arange(6000), np.arange(6000) % 10)
+    found = {}
+    for row, ref, dist in knn.search(points, points, 5, p, True, np.full(6000, np.inf)):
+        for i, j, d in zip(row, ref, dist):
+            found.setdefault(int(i), []).append((d, int(j)))
+    assert len(found) == 6000 and sum(compared) < 6000 * 6000 / 5
+    for i in range(0, 6000, 50):
+        gaps = np.abs(x - x[i])
+        dist = np.where(points.group == i % 10, np.inf, gaps.sum(1) if p == 1 else np.sqrt((gaps ** 2).sum(1)))
+        assert [j for _, j in found[i]] == np.lexsort((points.id, dist))[:5].tolist()
