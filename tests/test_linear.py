@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from touchdown.models import linear
 from touchdown.models.linear import LinearSpec, fit_linear_models, fold_accuracy
 
 
@@ -50,3 +51,9 @@ def test_hinge_reaches_the_optimum(spark):
     rng = np.random.default_rng(1)
     best = min(objective(w + rng.normal(scale=s, size=4)) for s in (0.3, 0.1, 0.03, 0.01) for _ in range(500))
     assert objective(w) <= best * 1.002
+
+
+@pytest.mark.parametrize("loss, h", [("logistic", 0.0), ("hinge", 0.5)])
+def test_total_loss_adds_up_the_losses_of_all_rows(loss, h):
+    t = np.linspace(-3, 3, 101)
+    assert linear._total_loss(t, loss, h) == pytest.approx(linear._loss_terms(t, loss, h)[0].sum(), rel=1e-12)
