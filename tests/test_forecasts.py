@@ -67,3 +67,13 @@ def test_cost_forecast_without_launches(spark, data_dir):
     tables = [read_table(spark, f"{data_dir}/sf0.001", name) for name in ("launches", "rockets", "payloads")]
     forecast, report = cost.cost_forecast(tables[0].limit(0), *tables[1:])
     assert forecast.count() == 0 and tuple(report.first()) == (0, None, None)
+
+
+def test_factors_need_no_join_of_launches(spark):
+    # made-up launches; both have one number, which a join by number would count four times
+    numbers = ", ".join(f"{c} double" for c in training_set.NUMBERS)
+    dataset = spark.createDataFrame([(1.0,) * 8 + (f"{o} ASDS", "A", "LEO", 10.0, x) for o, x in ((True, 20.0), (False, None))],
+                                    f"{numbers}, outcome string, launch_site string, orbit string, latitude double, longitude double")
+    marks = spark.createDataFrame([(1, "city", 10.0, 20.0)], "landmark_id bigint, kind string, lat double, lon double")
+    known = {r.factor: r.launches for r in factors.landing_factors(dataset, marks).collect()}
+    assert known["block"] == known["launch_site=A"] == 2 and known["city_km"] == known["equator_km"] == 1 and known["coastline_km"] == 0

@@ -42,21 +42,22 @@ def landing_factors(dataset: DataFrame, landmarks: DataFrame) -> DataFrame:
     """One row per factor of the clean landing dataset: ``factor``, ``launches`` with a known value, its means
     for landed and other launches, and its correlation with landing.
 
-    A launch counts in one pass for all factors; only sums by factor are shuffled.
+    A launch counts in one pass for all factors; only sums by factor are shuffled. Distances are looked up by
+    place, so launches, whose arrays are long, stay where they are.
     """
-    dataset = materialize(dataset)
-    rows, names = training_set(dataset)
+    located = dataset.withColumn("place", F.when(_known("latitude", "longitude"), F.concat_ws(",", "latitude", "longitude")))
+    rows, names = training_set(located, ["latitude", "longitude", "place"])
     names = [*names, *DISTANCES]
-    places = dataset.select("flight_number", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    near = materialize(surroundings(places, landmarks))
-    placed = places.select("flight_number", F.when(_known("lat", "lon"), F.concat_ws(",", "lat", "lon")).alias("place")).join(near, "place", "left")
+    near = materialize(surroundings(rows.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")), landmarks))
     value, landed = F.col("value"), F.col("class").cast("double")
+    # ``corr`` fails on values that are all equal, even where its result is not asked for.
+    correlation = F.try_divide(F.covar_pop(value, landed), F.stddev_pop(value) * F.stddev_pop(landed))
     sums = (
-        rows.join(placed, "flight_number")
+        rows.join(near, "place", "left")
         .select("class", F.posexplode(F.concat("features", F.array(*DISTANCES))).alias("position", "value")).where(value.isNotNull())
         .groupBy("position").agg(
             F.count(F.lit(1)).alias("launches"), F.avg(F.when(F.col("class") == 1, value)).alias("landed_mean"), F.avg(F.when(F.col("class") == 0, value)).alias("other_mean"),
-            F.when((F.min(value) < F.max(value)) & (F.min(landed) < F.max(landed)), F.round(F.corr(value, landed), 5)).alias("correlation")))
+            F.when((F.min(value) < F.max(value)) & (F.min(landed) < F.max(landed)), F.round(correlation, 5)).alias("correlation")))
     factors = dataset.sparkSession.createDataFrame(list(enumerate(names)), "position int, factor string")
     return factors.join(sums, "position", "left").select("factor", F.coalesce("launches", F.lit(0)).alias("launches"), "landed_mean", "other_mean", "correlation")
 

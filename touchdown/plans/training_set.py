@@ -6,6 +6,8 @@ ascending code point order, so every array has the same layout and its names can
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,19 +26,20 @@ def categories(column: Column, values: list[str]) -> Column:
     return F.transform(known, lambda v: F.coalesce(v == column, F.lit(False)).cast("double"))
 
 
-def training_set(dataset: DataFrame) -> tuple[DataFrame, list[str]]:
+def training_set(dataset: DataFrame, also: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
     """``flight_number``, ``class`` and ``features`` of every launch, and the features' names.
 
+    Columns named in ``also`` are handed on as they are, after the others.
     Orbits are compared without surrounding white space and case, sites exactly. The dictionary reaches the
     driver; it is as long as the arrays themselves.
     """
-    rows = materialize(dataset.select(*NUMBERS, "outcome", "launch_site", F.upper(strip_text("orbit")).alias("orbit")))
+    rows = materialize(dataset.select(*NUMBERS, "outcome", "launch_site", F.upper(strip_text("orbit")).alias("orbit"), *also))
     seen = rows.agg(*[F.collect_set(c).alias(c) for c in ("orbit", "launch_site")]).first()
     orbits, sites = sorted(seen.orbit), sorted(seen.launch_site)
     numbers = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in NUMBERS])
     out = rows.select(
         "flight_number", F.coalesce(F.startswith("outcome", F.lit("True")), F.lit(False)).cast("int").alias("class"),
-        F.concat(numbers, categories(F.col("orbit"), orbits), categories(F.col("launch_site"), sites)).alias("features"))
+        F.concat(numbers, categories(F.col("orbit"), orbits), categories(F.col("launch_site"), sites)).alias("features"), *also)
     return out, [*NUMBERS, *(f"orbit={v}" for v in orbits), *(f"launch_site={v}" for v in sites)]
 
 
