@@ -171,6 +171,29 @@ def test_words_have_the_ids_of_their_text(vocabulary, monkeypatch):
         token_files.WordEncoder(Tokenizer.from_file(vocabulary.replace("word_bpe_49k", "byte_bpe_50k")))
 
 
+def test_words_that_share_their_ids_are_encoded_once(vocabulary):
+    class Counting:
+        """The tokenizer, with a list of the texts it was given."""
+
+        def __init__(self):
+            self.own, self.given = Tokenizer.from_file(vocabulary), []
+            self.pre_tokenizer, self.normalizer = self.own.pre_tokenizer, self.own.normalizer
+
+        def encode(self, text, *args, **more):
+            self.given.append(text)
+            return self.own.encode(text, *args, **more)
+
+        def encode_batch_fast(self, texts, **more):
+            self.given.extend(texts)
+            return self.own.encode_batch_fast(texts, **more)
+
+    counting = Counting()
+    coder, text = token_files.WordEncoder(counting), "Harbour harbour harbour, HARBOUR. harbour"
+    del counting.given[:]
+    assert coder.encode(text).tolist() == counting.own.encode(text, add_special_tokens=False).ids
+    assert sorted(counting.given) == [",", ".", "harbour"]
+
+
 def test_token_job_checks_sums_of_ids(spark, scratch_dir, vocabulary):
     spark.createDataFrame([(5, "Hello, world"), (2, None)], "doc_id bigint, text string").write.parquet(f"{scratch_dir}/documents.parquet")
     ids = Tokenizer.from_file(vocabulary).encode("Hello, world", add_special_tokens=False).ids + [1]

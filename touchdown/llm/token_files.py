@@ -22,7 +22,8 @@ become visible. Each file, all integers little-endian:
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ END = 1
 FILE_TOKENS = 1 << 24
 # Longer texts are encoded in pieces of about this many characters, always cut at white space.
 PIECE = 1 << 17
-# Characters of encoded words that a task keeps, each word counted with 64 more for its ids.
+# Characters of encoded words that a task keeps, each word counted with 64 more for its ids; up to as many again from before.
 KNOWN = 1 << 25
 
 _ONES = np.array([bin(k).count("1") for k in range(256)], np.uint8)
@@ -137,31 +138,53 @@ def _pieces(text: str) -> Iterator[str]:
     yield text[at:]
 
 
+class _Words(dict):
+    """Ids of words. A word not met yet is taken from ``before``, from a word that shares its ids, or encoded."""
+
+    def __init__(self, encode: Callable[[str], bytes], marks: set[str], small: bool, before: dict[str, bytes]):
+        super().__init__({"": b""})
+        self._new, self._before, self.room = (encode, marks, small), before, KNOWN
+
+    def __missing__(self, word: str) -> bytes:
+        encode, marks, small = self._new
+        ids = self._before.get(word)
+        if ids is None:
+            if word[-1] in marks and (last := word[-2:-1]).isalnum() and last.isascii():
+                ids = self[word[:-1]] + self[word[-1]]
+            elif small and word.isascii() and word.isalnum() and word != (lower := word.lower()):
+                ids = self[lower]
+            else:
+                ids = encode(word)
+        self.room -= len(word) + 64
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has met.
 
     This is exact for tokenizers that drop white space, as their ids never depend on what stands beyond
-    it; for any other the constructor raises.
+    it; for any other the constructor raises. If the tokenizer also cuts off marks behind words or makes letters small,
+    words of ASCII characters that differ only by that are encoded once. When ``KNOWN`` is reached, words not met again since the last
+    time are forgotten.
     """
 
     def __init__(self, tokenizer):
-        self._encode = tokenizer.encode_batch_fast
-        first, second, both = (e.ids for e in self._encode(["Two", "words,", "  Two\n words, "], add_special_tokens=False))
+        first, second, both = (tokenizer.encode(t, add_special_tokens=False).ids for t in ("Two", "words,", "  Two\n words, "))
         if first + second != both:
             raise ValueError("the tokenizer does not drop white space")
-        self._known, self._room = {"": b""}, KNOWN
+        cut, normal = tokenizer.pre_tokenizer, tokenizer.normalizer
+        marks = {m for m in ".,;:!?" if cut and all(len(cut.pre_tokenize_str(w + m)) == 2 for w in ("a", "Z", "words", "7"))}
+        small = bool(normal) and normal.normalize_str(ascii_uppercase) == ascii_lowercase
+        self._new = lambda word: array("I", tokenizer.encode(word, None, False, False).ids).tobytes(), marks, small
+        self._known = _Words(*self._new, {})
 
     def encode(self, text: str) -> np.ndarray:
         for blank in "\t\n\v\f\r":
             text = text.replace(blank, " ")
-        words = text.split(" ")
-        new = [w for w in set(words) if w not in self._known]
-        if new:
-            self._room -= sum(map(len, new)) + 64 * len(new)
-            if self._room < 0:
-                self._known, self._room, new = {"": b""}, KNOWN, list(set(words) - {""})
-            self._known.update(zip(new, (array("I", e.ids).tobytes() for e in self._encode(new, add_special_tokens=False))))
-        return np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.uint32)
+        if self._known.room < 0:
+            self._known = _Words(*self._new, dict(self._known))
+        return np.frombuffer(b"".join(map(self._known.__getitem__, text.split(" "))), np.uint32)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, id: str = "doc_id", text: str = "text", end: int = END) -> None:
