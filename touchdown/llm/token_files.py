@@ -38,7 +38,7 @@ FILE_TOKENS = 1 << 24
 # Longer texts are encoded in pieces of about this many characters, always cut at white space.
 PIECE = 1 << 17
 # Characters of encoded words that a task keeps, each word counted with 64 more for its ids; up to as many again from before.
-KNOWN = 1 << 25
+KNOWN = 3 << 23
 
 _ONES = np.array([bin(k).count("1") for k in range(256)], np.uint8)
 
