@@ -82,6 +82,28 @@ def test_groups_of_trees_equal_all_at_once(spark, monkeypatch):
     assert np.allclose(T.fold_hits(table, parts, specs, [4]), T.fold_hits(table, whole, specs, [4]))
 
 
+def test_deeper_trees_take_no_more_passes(spark):
+    table, *_ = _rows(spark)
+    specs, jobs = [T.TreeSpec("gini", "random", 1, 1, 2, f) for f in (-1, 0)], []
+    for depth in (2, 14):
+        spark.sparkContext.setJobGroup(f"trees of depth {depth}", "")
+        trees = T.grow_trees(table, specs, depth, 4)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"trees of depth {depth}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert trees[0][0].depth() > 6 and jobs[0] == jobs[1]
+
+
+def test_large_nodes_are_divided_alike(spark, monkeypatch):
+    table, *_ = _rows(spark)
+    specs = [T.TreeSpec(c, s, m, 2, 5, f) for c in ("gini", "entropy") for s in ("best", "random") for m in (1, 3) for f in (-1, 2)]
+    whole = T.grow_trees(table, specs, 7, 4)
+    for name, value in (("SMALL", 25), ("LARGE_NODES", 30), ("TASK_ROWS", 60), ("PAIRS", 500), ("SLICE", 3)):
+        monkeypatch.setattr(T, name, value)
+    parts = T.grow_trees(table, specs, 7, 4)
+    assert [_nested(*t) for t in parts] == [_nested(*t) for t in whole]
+    assert (T.cross_validate(table, specs, [2, 7], 4) == T.fold_hits(table, whole, specs, [2, 7])).all()
+
+
 def test_odd_rows(spark):
     nothing = spark.createDataFrame([], "x array<double>, class int, fold int")
     forest, root = T.grow_trees(nothing, [T.TreeSpec()], 3, 2)[0]
