@@ -57,3 +57,12 @@ def test_hinge_reaches_the_optimum(spark):
 def test_total_loss_adds_up_the_losses_of_all_rows(loss, h):
     t = np.linspace(-3, 3, 101)
     assert linear._total_loss(t, loss, h) == pytest.approx(linear._loss_terms(t, loss, h)[0].sum(), rel=1e-12)
+
+
+def test_step_lengths_tried_in_portions_lead_to_the_same_weights(spark, monkeypatch):
+    df, *_ = _data(spark, 120)
+    specs = [LinearSpec(0, 100.0, -1), LinearSpec(1, 0.01, 2)]
+    few = fit_linear_models(df, specs, "hinge", n_features=3, smoothing=(2.0, 0.2))
+    monkeypatch.setattr(linear, "PORTIONS", (len(linear.STEP_LENGTHS),))
+    whole = fit_linear_models(df, specs, "hinge", n_features=3, smoothing=(2.0, 0.2))
+    assert sum(linear.PORTIONS) == len(linear.STEP_LENGTHS) and all(np.allclose(few[m], whole[m], atol=1e-6) for m in few)
